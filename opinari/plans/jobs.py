@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, reviews, risk, summary
+from ..operators import ingest, market, reviews, risk, summary
 from ..session import table_path
 from ..sources import sinks
-from ..sources.tables import read_review_feed
+from ..sources.tables import read_market, read_review_feed
 
 
 # ---------------------------------------------------------------- review load
@@ -156,3 +156,51 @@ def syndicated_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_context_lines(filtered_reviews(spark, data_dir))
+
+
+# ------------------------------------------------------------------ market
+
+def market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = market.with_changes(market.collapse(read_market(spark, data_dir)))
+    return m.select("asin", "snapshot_date", "current_price", "list_price", "review_count",
+                    "price_change_30d", "review_count_change_30d")
+
+
+def market_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.monitor(read_market(spark, data_dir))
+
+
+def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.kpis(market_monitor(spark, data_dir))
+
+
+def market_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.takeaways(market_monitor(spark, data_dir))
+
+
+def market_asof_30d_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.asof_changes(read_market(spark, data_dir), 30)
+
+
+def market_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.rank_movers(read_market(spark, data_dir))
+
+
+def market_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.redeliveries(read_market(spark, data_dir))
+
+
+def price_rank_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_rank_sensitivity(read_market(spark, data_dir))
+
+
+def market_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.facet_values(read_market(spark, data_dir))
+
+
+def market_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_alerts(market.collapse(read_market(spark, data_dir)))
+
+
+def product_risk_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.risk_vs_market(product_risk_priority(spark, data_dir), market_monitor(spark, data_dir))
