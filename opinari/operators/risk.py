@@ -35,15 +35,16 @@ def risk_thresholds(risk: DataFrame, high: float = 0.75, medium: float = 0.40) -
 def product_risk_priority(d: DataFrame, high: float = 0.75, medium: float = 0.40) -> DataFrame:
     """Risk per product with High / Medium / Monitor from the score quantiles.
 
-    The one-row threshold table is attached with a broadcast cross product of a
-    single row (a scalar attach, no row pairs).
+    The one-row threshold table is attached by a broadcast equi-join on a
+    constant key (a scalar attach; no row pairs are formed).
     """
     risk = product_risk(d)
     th = F.broadcast(risk_thresholds(risk, high, medium))
     prio = (F.when(F.col("risk_score") >= F.col("q_high"), F.lit("High"))
             .when(F.col("risk_score") >= F.col("q_medium"), F.lit("Medium"))
             .otherwise(F.lit("Monitor")))
-    return risk.join(th, how="left").withColumn("priority", prio).drop("q_high", "q_medium")
+    attached = risk.withColumn("_one", F.lit(1)).join(th.withColumn("_one", F.lit(1)), "_one", "left")
+    return attached.withColumn("priority", prio).drop("q_high", "q_medium", "_one")
 
 
 def approx_risk_quantiles(d: DataFrame, accuracy: int = 10000) -> DataFrame:

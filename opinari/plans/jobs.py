@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, market, reviews, risk, summary
-from ..session import table_path
+from pyspark.sql import functions as F
+
+from ..operators import graph, ingest, market, mining, prep, retrieval, reviews, risk, summary
+from ..session import shared_dir, table_path
 from ..sources import sinks
-from ..sources.tables import read_market, read_review_feed
+from ..sources.tables import read_dump, read_market, read_review_feed, read_table
 
 
 # ---------------------------------------------------------------- review load
@@ -204,3 +206,161 @@ def market_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_risk_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.risk_vs_market(product_risk_priority(spark, data_dir), market_monitor(spark, data_dir))
+
+
+# --------------------------------------------------------------- questions
+
+def _question_inputs(spark: SparkSession, data_dir: str):
+    """Filtered reviews, classified questions and the scored documents.
+
+    The documents (one row per distinct review row) feed the candidate
+    filter, the term statistics and the summaries, so they are checkpointed
+    once to the shared folder instead of being re-derived from the feed.
+    """
+    shared_dir(spark)
+    d = filtered_reviews(spark, data_dir)
+    cls = retrieval.classify(read_table(spark, data_dir, "questions"), d).checkpoint()
+    return d, cls, retrieval.documents(d).checkpoint()
+
+
+def question_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, cls, _ = _question_inputs(spark, data_dir)
+    return cls.select("qid", "norm_question", "category", "brand", "is_complaint", "is_product_question")
+
+
+def question_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, cls, docs = _question_inputs(spark, data_dir)
+    return retrieval.candidates(cls, docs)
+
+
+def question_topk_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, cls, docs = _question_inputs(spark, data_dir)
+    return retrieval.top_reviews(cls, docs).drop("doc")
+
+
+def _hits(spark: SparkSession, data_dir: str):
+    d, cls, docs = _question_inputs(spark, data_dir)
+    top = retrieval.top_reviews(cls, docs).checkpoint()
+    return d, cls, docs, top, retrieval.hits_with_docs(top, docs).checkpoint()
+
+
+def theme_summary_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.theme_summary(_hits(spark, data_dir)[4])
+
+
+def product_summary_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.product_summary(_hits(spark, data_dir)[4])
+
+
+def evidence_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, cls, _, top, hits = _hits(spark, data_dir)
+    return retrieval.evidence_context(cls, top, hits)
+
+
+def answer_questions(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                     batch: str = "questions") -> DataFrame:
+    """Answer the folder's question batch and write it into the ai_insights table.
+
+    The table is partitioned by batch name with dynamic overwrite, so running a
+    batch again replaces its rows instead of adding copies.
+    """
+    d, cls, docs, top, hits = _hits(spark, data_dir)
+    n = d.agg(F.count(F.lit(1)).alias("_n"))
+    out = retrieval.answers(cls, docs, top, hits, n)
+    target = table_dir or table_path(spark, "ai_insights")
+    (out.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+    return spark.read.parquet(target).where(F.col("batch") == batch).drop("batch")
+
+
+# ------------------------------------------------------------ keyed store
+
+UPSERT_COLUMNS = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title",
+                  "review_text", "review_date", "received_at", "source_channel", "feature_tags",
+                  "sentiment_label"]
+
+
+def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                  batch_id: str = "feed") -> DataFrame:
+    """Merge the review feed into product_reviews: one row per review_id, newest delivery wins."""
+    target = table_dir or table_path(spark, "product_reviews")
+    rows = clean_reviews(spark, data_dir).select(*UPSERT_COLUMNS)
+    sinks.append_batch(rows, target, batch_id)
+    return sinks.current_versions(spark, target, "review_id", ["received_at"]).select(
+        *UPSERT_COLUMNS, "created_at")
+
+
+# ------------------------------------------------------------------- export
+
+def enriched_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write clean reviews as CSV (themes joined by '|') and return the file read back as strings."""
+    out = out_path or table_path(spark, "enriched_reviews_csv")
+    rows = clean_reviews(spark, data_dir).withColumn("feature_tags", F.array_join("feature_tags", "|"))
+    sinks.write_csv(rows, out)
+    return sinks.read_csv_back(spark, out)
+
+
+def tag_string_reread(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..functions import text as tf
+    t = read_table(spark, data_dir, "tag_exports")
+    return t.select("review_id", tf.parse_tag_string("feature_tags").alias("feature_tags"),
+                    "sentiment_label", "rating")
+
+
+def taxonomy_table_tagging(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None) -> DataFrame:
+    """Tag clean reviews with a dictionary table (default: the built-in dictionary as a table)."""
+    if dictionary is None:
+        dictionary = spark.createDataFrame(mining.default_dictionary_rows(),
+                                           "theme string, keyword string, theme_order int")
+    return mining.tag_with_table(clean_reviews(spark, data_dir), dictionary)
+
+
+# ---------------------------------------------------------------- dump prep
+
+def dump_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.normalise(read_dump(spark, data_dir)).drop("_order")
+
+
+def dump_balanced_sample(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Seeded capped sample of the normalised dump, written as a CSV folder with a header."""
+    out = out_path or table_path(spark, "dump_sample_csv")
+    sample = prep.balanced_sample(prep.normalise(read_dump(spark, data_dir)))
+    sinks.write_csv(prep.sample_for_csv(sample), out)
+    return sample
+
+
+def dump_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prep.category_counts(prep.balanced_sample(prep.normalise(read_dump(spark, data_dir))))
+
+
+def dump_enrich_chain(spark: SparkSession, data_dir: str, sample_path: str | None = None,
+                      out_path: str | None = None) -> DataFrame:
+    """Read the written dump sample back and run it through the review load."""
+    src = sample_path or table_path(spark, "dump_sample_csv")
+    dump_balanced_sample(spark, data_dir, src)
+    rows = ingest.clean_reviews(sinks.read_csv_back(spark, src))
+    cols = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title",
+            "review_text", "review_date", "combined_text", "feature_tags", "sentiment_label"]
+    out = out_path or table_path(spark, "dump_enriched")
+    return sinks.write_parquet(rows.select(*cols), out)
+
+
+def reviewer_listing_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    dump = read_dump(spark, data_dir)
+    edges = (dump.select("username", F.col("id").alias("listing"))
+             .where(F.col("username").isNotNull() & F.col("listing").isNotNull()))
+    return graph.reviewer_components(edges)
+
+
+# ------------------------------------------------------------------ mining
+
+def review_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.term_index(filtered_reviews(spark, data_dir))
+
+
+def top_negative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.top_negative_terms(filtered_reviews(spark, data_dir))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.approx_top_terms(filtered_reviews(spark, data_dir))
