@@ -364,3 +364,35 @@ def top_negative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.approx_top_terms(filtered_reviews(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    import hashlib
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return table_path(spark, f"{name}-{tag}"), f"{shared_dir(spark)}/streams/{name}-{tag}"
+
+
+def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs as stream_jobs
+    table, ckpt = _stream_paths(spark, "product_reviews_stream", data_dir)
+    return stream_jobs.review_stream_ingest(spark, f"{data_dir}/review_feed.parquet", table, ckpt)
+
+
+def review_stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs as stream_jobs
+    table, ckpt = _stream_paths(spark, "monthly_volume_stream", data_dir)
+    return stream_jobs.review_stream_monthly_volume(spark, f"{data_dir}/review_feed.parquet", table, ckpt)
+
+
+def review_stream_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs as stream_jobs
+    table, ckpt = _stream_paths(spark, "pain_points_stream", data_dir)
+    return stream_jobs.review_stream_pain_points(spark, f"{data_dir}/review_feed.parquet", table, ckpt)
+
+
+def market_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs as stream_jobs
+    table, ckpt = _stream_paths(spark, "market_monitor_stream", data_dir)
+    return stream_jobs.market_stream_monitor(spark, f"{data_dir}/market_snapshots.parquet", table, ckpt)
