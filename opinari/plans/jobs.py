@@ -396,3 +396,35 @@ def market_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs as stream_jobs
     table, ckpt = _stream_paths(spark, "market_monitor_stream", data_dir)
     return stream_jobs.market_stream_monitor(spark, f"{data_dir}/market_snapshots.parquet", table, ckpt)
+
+
+# ------------------------------------------------------------------ models
+
+def sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on title + text of the keyed review table and score the held-out 20%.
+
+    The model is saved under the shared folder; test accuracy and the
+    majority-class baseline are written beside it as a one-row table.
+    """
+    from ..operators import models
+    rows = models.classifier_rows(review_upsert(spark, data_dir, batch_id="classifier")).checkpoint()
+    path = model_path or table_path(spark, "sentiment_model")
+    model = models.train_sentiment(rows, path)
+    pred = models.score_sentiment(model, rows).checkpoint()
+    majority = (rows.where(~F.col("is_test")).groupBy("label").count()
+                .orderBy(F.col("count").desc(), "label").limit(1).select(F.col("label").alias("_major")))
+    report = models.accuracy(pred).join(
+        pred.join(F.broadcast(majority), how="left")
+        .agg(F.avg((F.col("label") == F.col("_major")).cast("double")).alias("baseline_accuracy")))
+    report.write.mode("overwrite").parquet(path + "_metrics")
+    return pred
+
+
+def product_theme_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import models
+    return models.theme_clusters(filtered_reviews(spark, data_dir))
+
+
+def sales_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import models
+    return models.rank_forecast(read_market(spark, data_dir))
