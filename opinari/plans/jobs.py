@@ -428,3 +428,8 @@ def product_theme_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import models
     return models.rank_forecast(read_market(spark, data_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import models
+    return models.near_duplicates(review_upsert(spark, data_dir, batch_id="near_duplicates"))
