@@ -178,6 +178,124 @@ SELECT category, count(*) AS n, regr_slope(ln(sales_rank), current_price / list_
 FROM m WHERE current_price > 0 AND list_price > 0 AND sales_rank > 0 AND category IS NOT NULL GROUP BY category"""
 
 
+def _rule_case(expr: str, rules) -> str:
+    parts, default = [], None
+    for words, value in rules:
+        if not words:
+            default = value
+            continue
+        parts.append(f"WHEN {_any(expr, words)} THEN {_q(value)}")
+    return f"CASE {' '.join(parts)} ELSE {_q(default)} END"
+
+
+def _display_theme(expr: str) -> str:
+    named = " ".join(f"WHEN {expr} = {_q(k)} THEN {_q(v)}" for k, v in tx.THEME_DISPLAY.items())
+    words = f"list_transform(string_split(replace({expr}, '_', ' '), ' '), lambda w: upper(w[1]) || lower(w[2:]))"
+    return f"CASE {named} ELSE array_to_string({words}, ' ') END"
+
+
+_NEG_SHARE = "avg(CASE WHEN sentiment_label IN ('negative', 'mixed') THEN 1.0 ELSE 0.0 END)"
+
+_RISK = f"""risk AS (
+  SELECT brand, product_name, category, count(review_id) AS review_count, avg(rating) AS avg_rating,
+         {_NEG_SHARE} AS negative_mixed_share
+  FROM d WHERE product_name IS NOT NULL GROUP BY ALL),
+scored AS (SELECT *, review_count * negative_mixed_share * (5 - avg_rating) AS risk_score FROM risk),
+th AS (SELECT quantile_cont(risk_score, 0.75) AS q75, quantile_cont(risk_score, 0.40) AS q40 FROM scored),
+prio AS (SELECT scored.*, CASE WHEN risk_score >= q75 THEN 'High' WHEN risk_score >= q40 THEN 'Medium'
+                               ELSE 'Monitor' END AS priority FROM scored, th)"""
+
+PRODUCT_RISK_PRIORITY_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_RISK}
+SELECT * FROM prio"""
+
+TOP_RISK_PRODUCT_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_RISK}
+SELECT * FROM prio ORDER BY risk_score DESC NULLS LAST, brand, product_name, category LIMIT 1"""
+
+MONTHLY_PRODUCT_RISK_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+g AS (SELECT brand, product_name, category, CAST(date_trunc('month', review_date) AS DATE) AS review_month,
+             count(review_id) AS review_count, avg(rating) AS avg_rating, {_NEG_SHARE} AS negative_or_mixed_share
+      FROM d WHERE review_date IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL)
+SELECT *, review_count * negative_or_mixed_share * (5 - avg_rating) AS risk_score FROM g"""
+
+THEME_COOCCURRENCE_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+t AS (SELECT list_sort(list_distinct(list_filter(feature_tags, lambda x: x <> 'general'))) AS tags,
+             sentiment_label IN ('negative', 'mixed') AS nm FROM d),
+a AS (SELECT unnest(tags) AS theme_a, tags, nm FROM t),
+p AS (SELECT theme_a, unnest(tags) AS theme_b, nm FROM a)
+SELECT theme_a, theme_b, count(*) AS review_count, sum(CAST(nm AS BIGINT)) AS negative_or_mixed_count
+FROM p WHERE theme_a < theme_b GROUP BY ALL"""
+
+BRAND_THEME_SHARE_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+t AS (SELECT brand, unnest(list_distinct(feature_tags)) AS feature_tags,
+             CASE WHEN sentiment_label IN ('negative', 'mixed') THEN 1.0 ELSE 0.0 END AS nm FROM d),
+g AS (SELECT brand, feature_tags, count(*) AS mentions, avg(nm) AS negative_share FROM t GROUP BY ALL),
+b AS (SELECT brand, count(*) AS brand_reviews FROM d GROUP BY brand)
+SELECT g.brand, feature_tags, mentions, brand_reviews, mentions / brand_reviews AS share, negative_share
+FROM g JOIN b USING (brand)"""
+
+_PAIN = f"""pain AS (
+  SELECT category, brand, theme AS feature_tags, count(review_id) AS review_count, avg(rating) AS avg_rating
+  FROM themes WHERE sentiment_label IN ('negative', 'mixed') GROUP BY ALL),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY review_count DESC, avg_rating ASC NULLS LAST, category, brand,
+                                 feature_tags) AS INTEGER) AS rank, * FROM pain)"""
+
+ACTION_CARDS_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_PAIN}
+SELECT rank, category, brand, feature_tags, {_display_theme('feature_tags')} AS display_theme, review_count,
+       avg_rating,
+       CASE WHEN avg_rating <= 2.0 AND review_count >= 8 THEN 'High Priority'
+            WHEN avg_rating <= 2.7 AND review_count >= 5 THEN 'Medium Priority' ELSE 'Monitor' END AS priority,
+       {_rule_case('lower(feature_tags)', [(w, t) for w, t, _ in tx.DASHBOARD_ACTION_RULES])} AS team,
+       {_rule_case('lower(feature_tags)', [(w, a) for w, _, a in tx.DASHBOARD_ACTION_RULES])} AS action
+FROM ranked WHERE rank <= 7"""
+
+SUMMARY_RISKS_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_PAIN}
+SELECT rank, brand, category, feature_tags, {_display_theme('feature_tags')} AS display_theme, review_count,
+       avg_rating, CASE WHEN avg_rating <= 2.0 AND review_count >= 8 THEN 'High' ELSE 'Medium' END AS priority,
+       {_rule_case('lower(feature_tags)', tx.SUMMARY_OWNER_RULES)} AS owner
+FROM ranked WHERE rank <= 5"""
+
+SUMMARY_ACTIONS_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_PAIN}
+SELECT rank, {_rule_case('lower(feature_tags)', tx.SUMMARY_OWNER_RULES)} AS owner,
+       {_display_theme('feature_tags')} AS display_theme,
+       {_rule_case('lower(feature_tags)', tx.SUMMARY_ACTION_RULES)} AS action
+FROM ranked WHERE rank <= 5"""
+
+MARKET_ASOF_30D_CHANGES_SQL = f"""WITH {_COLLAPSED_MARKET}
+SELECT a.asin, a.snapshot_date, b.snapshot_date AS base_date, a.current_price - b.current_price AS price_change,
+       a.current_rating - b.current_rating AS rating_change, a.review_count - b.review_count AS review_count_change,
+       b.sales_rank - a.sales_rank AS rank_change
+FROM m a ASOF LEFT JOIN m b ON a.asin = b.asin AND b.snapshot_date <= a.snapshot_date - INTERVAL 30 DAY"""
+
+MARKET_RANK_MOVERS_SQL = f"""WITH {_COLLAPSED_MARKET},
+dd AS (SELECT DISTINCT snapshot_date FROM m ORDER BY snapshot_date DESC LIMIT 2),
+ds AS (SELECT max(snapshot_date) AS d1, min(snapshot_date) AS d0, count(*) AS nd FROM dd),
+p AS (SELECT a.asin, b.sales_rank AS rank_d0, a.sales_rank AS rank_d1, b.sales_rank - a.sales_rank AS improvement
+      FROM ds, m a JOIN m b ON a.asin = b.asin
+      WHERE ds.nd = 2 AND a.snapshot_date = ds.d1 AND b.snapshot_date = ds.d0
+        AND a.sales_rank IS NOT NULL AND b.sales_rank IS NOT NULL)
+SELECT *, CAST(row_number() OVER (ORDER BY improvement DESC, asin) AS INTEGER) AS position FROM p"""
+
+MARKET_PRICE_ALERTS_SQL = f"""WITH {_COLLAPSED_MARKET},
+l AS (SELECT asin, snapshot_date, current_price,
+             lag(snapshot_date) OVER (PARTITION BY asin ORDER BY snapshot_date) AS previous_date,
+             lag(current_price) OVER (PARTITION BY asin ORDER BY snapshot_date) AS previous_price FROM m)
+SELECT asin, snapshot_date, previous_date, previous_price, current_price,
+       1 - current_price / previous_price AS drop_pct
+FROM l WHERE current_price IS NOT NULL AND previous_price IS NOT NULL AND current_price <= 0.9 * previous_price"""
+
+MARKET_FACET_VALUES_SQL = f"""WITH {_COLLAPSED_MARKET},
+lt AS (SELECT * FROM m WHERE snapshot_date = (SELECT max(snapshot_date) FROM m))
+SELECT DISTINCT 'category' AS facet, category AS value FROM lt WHERE category IS NOT NULL
+UNION SELECT DISTINCT 'brand', brand FROM lt WHERE brand IS NOT NULL"""
+
+ROLLING_REVIEW_VELOCITY_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+w AS (SELECT brand, product_name, CAST(date_trunc('week', review_date) AS DATE) AS week, count(*) AS reviews
+      FROM d WHERE review_date IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL)
+SELECT *, sum(reviews) OVER (PARTITION BY brand, product_name ORDER BY week
+                             RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW) AS trailing_4w FROM w"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -198,4 +316,17 @@ def queries() -> dict[str, str]:
         "market_kpis": MARKET_KPIS_SQL,
         "market_redeliveries": MARKET_REDELIVERIES_SQL,
         "price_rank_sensitivity": PRICE_RANK_SENSITIVITY_SQL,
+        "product_risk_priority": PRODUCT_RISK_PRIORITY_SQL,
+        "top_risk_product": TOP_RISK_PRODUCT_SQL,
+        "monthly_product_risk": MONTHLY_PRODUCT_RISK_SQL,
+        "theme_cooccurrence": THEME_COOCCURRENCE_SQL,
+        "brand_theme_share": BRAND_THEME_SHARE_SQL,
+        "action_cards": ACTION_CARDS_SQL,
+        "summary_risks": SUMMARY_RISKS_SQL,
+        "summary_actions": SUMMARY_ACTIONS_SQL,
+        "market_asof_30d_changes": MARKET_ASOF_30D_CHANGES_SQL,
+        "market_rank_movers": MARKET_RANK_MOVERS_SQL,
+        "market_price_alerts": MARKET_PRICE_ALERTS_SQL,
+        "market_facet_values": MARKET_FACET_VALUES_SQL,
+        "rolling_review_velocity": ROLLING_REVIEW_VELOCITY_SQL,
     }
