@@ -219,8 +219,9 @@ def _question_inputs(spark: SparkSession, data_dir: str):
     """
     shared_dir(spark)
     d = filtered_reviews(spark, data_dir)
-    cls = retrieval.classify(read_table(spark, data_dir, "questions"), d).checkpoint()
-    return d, cls, retrieval.documents(d).checkpoint()
+    docs = retrieval.documents(d).checkpoint()
+    cls = retrieval.classify(read_table(spark, data_dir, "questions"), docs).checkpoint()
+    return d, cls, docs
 
 
 def question_classify(spark: SparkSession, data_dir: str) -> DataFrame:

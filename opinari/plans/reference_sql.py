@@ -167,8 +167,8 @@ FROM ({MARKET_MONITOR_SQL}) AS mon"""
 
 MARKET_REDELIVERIES_SQL = """SELECT asin, snapshot_date, count(*) AS deliveries, count(DISTINCT fetch_id) AS distinct_fetches,
        count(DISTINCT (current_price, list_price, current_rating, review_count, sales_rank)) > 1 AS restated,
-       arg_min(current_price, (fetched_at, fetch_id)) AS first_price,
-       arg_max(current_price, (fetched_at, fetch_id)) AS last_price,
+       arg_min_null(current_price, (fetched_at, fetch_id)) AS first_price,
+       arg_max_null(current_price, (fetched_at, fetch_id)) AS last_price,
        CAST(date_diff('day', snapshot_date, CAST(timezone('UTC', min(fetched_at)) AS DATE)) AS INTEGER) AS lag_days
 FROM market_snapshots GROUP BY asin, snapshot_date HAVING count(*) > 1"""
 
