@@ -45,11 +45,15 @@ def enrich(df: DataFrame, keywords: dict[str, list[str]] | None = None) -> DataF
     return out.select(*base.columns, "combined_text", F.inline_outer(F.array(labels)))
 
 
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Required-column check, typing and the row filter, without the text labels."""
+    typed = type_reviews(raw)
+    return typed.where(F.col("review_id").isNotNull() & F.col("review_text").isNotNull())
+
+
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """The review load: required-column check, typing, row filter, enrichment."""
-    typed = type_reviews(raw)
-    kept = typed.where(F.col("review_id").isNotNull() & F.col("review_text").isNotNull())
-    return enrich(kept)
+    return enrich(typed_rows(raw))
 
 
 def facet_filter(clean: DataFrame, categories: list[str] | None = None, brands: list[str] | None = None,

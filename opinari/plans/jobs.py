@@ -25,8 +25,22 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reviews under the default dashboard filter (all categories, brands, 1..5)."""
-    return ingest.facet_filter(clean_reviews(spark, data_dir))
+    """Clean reviews under the default dashboard filter (all categories, brands, 1..5).
+
+    The filter uses typed columns only, so it runs before the text labels are
+    computed and rows it drops are never tagged.
+    """
+    return ingest.enrich(filtered_rows(spark, data_dir))
+
+
+def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept and typed review rows without text labels (for jobs that need none)."""
+    return ingest.typed_rows(read_review_feed(spark, data_dir))
+
+
+def filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows under the default dashboard filter, without text labels."""
+    return ingest.facet_filter(typed_reviews(spark, data_dir))
 
 
 def review_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -50,21 +64,21 @@ def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.facet_values(clean_reviews(spark, data_dir))
+    return reviews.facet_values(typed_reviews(spark, data_dir))
 
 
 # ------------------------------------------------------------- aggregates
 
 def review_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.review_kpis(filtered_reviews(spark, data_dir))
+    return reviews.review_kpis(filtered_rows(spark, data_dir))
 
 
 def approx_review_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.approx_review_kpis(filtered_reviews(spark, data_dir))
+    return reviews.approx_review_kpis(filtered_rows(spark, data_dir))
 
 
 def brand_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.brand_ratings(filtered_reviews(spark, data_dir))
+    return reviews.brand_ratings(filtered_rows(spark, data_dir))
 
 
 def theme_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +102,11 @@ def monthly_theme_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.monthly_volume(filtered_reviews(spark, data_dir))
+    return reviews.monthly_volume(filtered_rows(spark, data_dir))
 
 
 def monthly_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.monthly_rating(filtered_reviews(spark, data_dir))
+    return reviews.monthly_rating(filtered_rows(spark, data_dir))
 
 
 def product_risk_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +155,7 @@ def brand_theme_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.late_review_report(clean_reviews(spark, data_dir))
+    return reviews.late_review_report(typed_reviews(spark, data_dir))
 
 
 def theme_spike_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +163,15 @@ def theme_spike_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.rolling_review_velocity(filtered_reviews(spark, data_dir))
+    return reviews.rolling_review_velocity(filtered_rows(spark, data_dir))
 
 
 def syndicated_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.syndicated_review_groups(clean_reviews(spark, data_dir))
+    return reviews.syndicated_review_groups(typed_reviews(spark, data_dir))
 
 
 def review_context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.review_context_lines(filtered_reviews(spark, data_dir))
+    return reviews.review_context_lines(filtered_rows(spark, data_dir))
 
 
 # ------------------------------------------------------------------ market
