@@ -108,11 +108,18 @@ def theme_totals_top(d: DataFrame, k: int = 6) -> DataFrame:
 
 
 def monthly_theme_trend(d: DataFrame, k: int = 6) -> DataFrame:
-    """Monthly mentions restricted to the top-k themes (left semi join, k rows broadcast)."""
-    dd = dated(d)
-    top = F.broadcast(theme_totals_top(d, k).select("feature_tags"))
-    return (explode_themes(dd).join(top, "feature_tags", "left_semi")
-            .groupBy("review_month", "feature_tags").agg(F.count(F.lit(1)).alias("mentions")))
+    """Monthly mentions restricted to the top-k themes.
+
+    One pass over the reviews: the (month, theme) counts are aggregated first,
+    the theme totals come from that small aggregate, and the top-k themes
+    (k rows, broadcast) restrict it with a left semi join.
+    """
+    monthly = (explode_themes(dated(d)).groupBy("review_month", "feature_tags")
+               .agg(F.count(F.lit(1)).alias("mentions")))
+    totals = monthly.groupBy("feature_tags").agg(F.sum("mentions").alias("mentions"))
+    top = top_n_ranked(totals, [F.col("mentions").desc(), F.col("feature_tags")], k).select("feature_tags")
+    return monthly.join(F.broadcast(top), "feature_tags", "left_semi").select(
+        "review_month", "feature_tags", "mentions")
 
 
 def monthly_volume(d: DataFrame) -> DataFrame:

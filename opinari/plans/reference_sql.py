@@ -296,6 +296,14 @@ SELECT *, sum(reviews) OVER (PARTITION BY brand, product_name ORDER BY week
                              RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW) AS trailing_4w FROM w"""
 
 
+MONTHLY_THEME_TREND_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+t AS (SELECT CAST(date_trunc('month', review_date) AS DATE) AS review_month, theme AS feature_tags
+      FROM themes WHERE review_date IS NOT NULL),
+top AS (SELECT feature_tags FROM t GROUP BY 1 ORDER BY count(*) DESC, feature_tags LIMIT 6)
+SELECT review_month, feature_tags, count(*) AS mentions FROM t WHERE feature_tags IN (SELECT feature_tags FROM top)
+GROUP BY ALL"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -329,4 +337,5 @@ def queries() -> dict[str, str]:
         "market_price_alerts": MARKET_PRICE_ALERTS_SQL,
         "market_facet_values": MARKET_FACET_VALUES_SQL,
         "rolling_review_velocity": ROLLING_REVIEW_VELOCITY_SQL,
+        "monthly_theme_trend": MONTHLY_THEME_TREND_SQL,
     }
