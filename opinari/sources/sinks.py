@@ -18,6 +18,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with one header line; fields with separators, quotes or breaks quoted."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("quoteAll", False).option("emptyValue", "")
      .option("nullValue", "").option("lineSep", "\n")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -27,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_back(spark: SparkSession, path: str) -> DataFrame:
     """A CSV folder written by ``write_csv`` read back with all-string columns."""
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False).csv(path))
 
 
