@@ -407,6 +407,12 @@ def review_stream_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.review_stream_pain_points(spark, f"{data_dir}/review_feed.parquet", table, ckpt)
 
 
+def market_price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs as stream_jobs
+    table, ckpt = _stream_paths(spark, "price_alerts_stream", data_dir)
+    return stream_jobs.market_price_alert_stream(spark, f"{data_dir}/market_snapshots.parquet", table, ckpt)
+
+
 def market_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs as stream_jobs
     table, ckpt = _stream_paths(spark, "market_monitor_stream", data_dir)

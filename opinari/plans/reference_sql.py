@@ -304,6 +304,17 @@ SELECT review_month, feature_tags, count(*) AS mentions FROM t WHERE feature_tag
 GROUP BY ALL"""
 
 
+THEME_SPIKE_WEEKS_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+w AS (SELECT theme AS feature_tags, CAST(date_trunc('week', review_date) AS DATE) AS week, count(*) AS mentions
+      FROM themes WHERE review_date IS NOT NULL AND sentiment_label IN ('negative', 'mixed') GROUP BY ALL),
+b AS (SELECT a.feature_tags, a.week, a.mentions,
+             coalesce((SELECT sum(p.mentions) FROM w p WHERE p.feature_tags = a.feature_tags
+                       AND p.week >= a.week - INTERVAL 28 DAY AND p.week < a.week), 0) / 4.0 AS baseline
+      FROM w a)
+SELECT feature_tags, week, mentions, CAST(baseline AS DOUBLE) AS baseline FROM b
+WHERE mentions >= 20 AND mentions >= 2 * baseline"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -338,4 +349,5 @@ def queries() -> dict[str, str]:
         "market_facet_values": MARKET_FACET_VALUES_SQL,
         "rolling_review_velocity": ROLLING_REVIEW_VELOCITY_SQL,
         "monthly_theme_trend": MONTHLY_THEME_TREND_SQL,
+        "theme_spike_weeks": THEME_SPIKE_WEEKS_SQL,
     }

@@ -118,3 +118,41 @@ def market_stream_monitor(spark: SparkSession, source: str, table_dir: str, chec
 
     _run(newest, refresh, checkpoint, "update", available_now)
     return spark.read.parquet(latest_dir).orderBy(F.col("market_strength_score").desc_nulls_last(), "asin")
+
+
+ALERT_BUCKETS = 64
+
+
+def market_price_alert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+                              drop: float = 0.10, buckets: int = ALERT_BUCKETS,
+                              available_now: bool = True) -> DataFrame:
+    """Price-drop alerts maintained incrementally as snapshot deliveries arrive.
+
+    Deliveries are appended to a state log. Alerts are stored in hash buckets
+    of asin; each batch recomputes only the buckets of the listings it
+    touched, from the newest delivery per (asin, snapshot_date), and replaces
+    those bucket folders. A restated price therefore withdraws or replaces its
+    alert, and a replayed batch rewrites the same buckets with the same rows.
+    """
+    stream = _stream(spark, source, ["asin", "snapshot_date", "fetched_at", "fetch_id"])
+    state_dir, alerts_dir = f"{table_dir}/state", f"{table_dir}/alerts"
+    bucket = F.pmod(F.xxhash64("asin"), F.lit(buckets)).cast("int")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, state_dir, batch_id)
+        touched = batch.select(bucket.alias("bucket")).distinct()
+        log = (spark.read.parquet(f"{state_dir}/{sinks.LOG_DIR}").drop("created_at", "batch_id")
+               .withColumn("bucket", bucket).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket"))
+        alerts = market.price_alerts(market.collapse(log), drop).withColumn("bucket", bucket)
+        # Buckets that lost all their alerts still need an (empty) rewrite.
+        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(alerts_dir))
+        cleared = touched.join(alerts.select("bucket").distinct(), "bucket", "left_anti").collect()
+        for row in cleared:
+            path = f"{alerts_dir}/bucket={row['bucket']}"
+            spark.createDataFrame([], alerts.drop("bucket").schema).write.mode("overwrite").parquet(path)
+
+    _run(stream, refresh, checkpoint, "append", available_now)
+    schema = ("asin string, snapshot_date date, previous_date date, previous_price double, "
+              "current_price double, drop_pct double, bucket int")
+    return spark.read.schema(schema).parquet(alerts_dir).drop("bucket")

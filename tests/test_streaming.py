@@ -18,6 +18,7 @@ def rows(df, cols=None):
     ("review_stream_pain_points", "pain_points", "review_feed"),
     ("market_stream_monitor", "market_monitor", "market_snapshots"),
     ("review_stream_ingest", "review_upsert", "review_feed"),
+    ("market_price_alert_stream", "market_price_alerts", "market_snapshots"),
 ])
 def test_stream_equals_batch_and_restart_is_idempotent(spark, small_dir, stream_name, batch_name, table):
     work = tempfile.mkdtemp(prefix="stream-test-")
@@ -29,3 +30,25 @@ def test_stream_equals_batch_and_restart_is_idempotent(spark, small_dir, stream_
     assert rows(first) == expected
     again = getattr(stream_jobs, stream_name)(spark, source, out, ckpt)
     assert rows(again) == expected
+
+
+def test_price_alerts_follow_restated_prices_across_batches(spark):
+    import datetime as dt
+    schema = ("snapshot_date date, asin string, brand string, product_name string, category string, "
+              "current_price double, list_price double, current_rating double, review_count bigint, "
+              "sales_rank bigint, source_note string, fetch_id bigint, fetched_at timestamp")
+
+    def row(day, price, fetch, fetched_day):
+        return (dt.date(2025, 1, day), "A1", "b", "p", "c", price, 100.0, 4.0, 10, 5, "n", fetch,
+                dt.datetime(2025, 1, fetched_day))
+
+    work = tempfile.mkdtemp(prefix="alert-test-")
+    src = os.path.join(work, "src")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    spark.createDataFrame([row(6, 100.0, 1, 7), row(13, 80.0, 2, 14)], schema).write.mode("append").parquet(src)
+    first = stream_jobs.market_price_alert_stream(spark, src, out, ckpt)
+    assert [(r.snapshot_date.day, r.current_price) for r in first.collect()] == [(13, 80.0)]
+    # A retry run restates the price of the 13th: the drop is gone and its alert is withdrawn.
+    spark.createDataFrame([row(13, 99.0, 3, 20)], schema).write.mode("append").parquet(src)
+    second = stream_jobs.market_price_alert_stream(spark, src, out, ckpt)
+    assert second.count() == 0
