@@ -283,8 +283,10 @@ def answer_questions(spark: SparkSession, data_dir: str, table_dir: str | None =
     n = d.agg(F.count(F.lit(1)).alias("_n"))
     out = retrieval.answers(cls, docs, top, hits, n)
     target = table_dir or table_path(spark, "ai_insights")
+    sinks.claim_output(spark, target)
     (out.withColumn("batch", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+    sinks.mark_output(spark, target)
     return spark.read.parquet(target).where(F.col("batch") == batch).drop("batch")
 
 
@@ -437,7 +439,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | N
     report = models.accuracy(pred).join(
         pred.join(F.broadcast(majority), how="left")
         .agg(F.avg((F.col("label") == F.col("_major")).cast("double")).alias("baseline_accuracy")))
-    report.write.mode("overwrite").parquet(path + "_metrics")
+    sinks.write_parquet(report, path + "_metrics")
     return pred
 
 

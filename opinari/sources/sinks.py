@@ -6,17 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+MARKER = "_opinari_output"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder this library did not write.
+
+    Outputs carry a marker file; an existing folder without it (someone
+    else's data) is never overwritten.
+    """
+    fs, p, jvm = _fs(spark, path)
+    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+        raise ValueError(f"{path} exists and was not written by this library; choose another output path")
+
+
+def mark_output(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it read back (cuts the lineage)."""
+    spark = df.sparkSession
+    claim_output(spark, path)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    mark_output(spark, path)
+    return spark.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with one header line; fields with separators, quotes or breaks quoted."""
+    claim_output(df.sparkSession, path)
+    _write_csv(df, path)
+    mark_output(df.sparkSession, path)
+
+
+def _write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("quoteAll", False).option("emptyValue", "")
@@ -44,8 +78,10 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int | str) -> None:
     """Write one batch of versions into the store, replacing an earlier write of it."""
     out = (df.withColumn("created_at", F.current_timestamp())
            .withColumn("batch_id", F.lit(str(batch_id))))
+    claim_output(df.sparkSession, table_dir)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{table_dir}/{LOG_DIR}"))
+    mark_output(df.sparkSession, table_dir)
 
 
 def current_versions(spark: SparkSession, table_dir: str, key: str, order_by: list[str]) -> DataFrame:

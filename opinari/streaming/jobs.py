@@ -41,7 +41,11 @@ def _stream(spark: SparkSession, source: str, required: list[str] | None = None,
     return reader.parquet(path)
 
 
-def _run(df: DataFrame, fn, checkpoint: str, mode: str = "append", available_now: bool = True) -> None:
+def _run(df: DataFrame, fn, checkpoint: str, mode: str = "append", available_now: bool = True,
+         outputs: tuple[str, ...] = ()) -> None:
+    for path in outputs:
+        sinks.claim_output(df.sparkSession, path)
+        sinks.mark_output(df.sparkSession, path)
     w = df.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     q = w.start()
@@ -58,7 +62,7 @@ def review_stream_ingest(spark: SparkSession, source: str, table_dir: str, check
         rows = ingest.clean_reviews(require_columns(batch, REVIEW_REQUIRED_COLUMNS)).select(*UPSERT_COLUMNS)
         sinks.append_batch(rows, table_dir, batch_id)
 
-    _run(stream, upsert, checkpoint, "append", available_now)
+    _run(stream, upsert, checkpoint, "append", available_now, (table_dir,))
     return sinks.current_versions(spark, table_dir, "review_id", ["received_at"]).select(*UPSERT_COLUMNS)
 
 
@@ -80,7 +84,7 @@ def review_stream_monthly_volume(spark: SparkSession, source: str, table_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch.withColumn("_batch", F.lit(batch_id)), table_dir, batch_id)
 
-    _run(counts, write, checkpoint, "update", available_now)
+    _run(counts, write, checkpoint, "update", available_now, (table_dir,))
     log = spark.read.parquet(f"{table_dir}/{sinks.LOG_DIR}")
     return (log.groupBy("event_time", "category").agg(F.max_by("review_count", "_batch").alias("review_count"))
             .select(F.to_date("event_time").alias("review_month"), "category", "review_count"))
@@ -97,10 +101,10 @@ def review_stream_pain_points(spark: SparkSession, source: str, table_dir: str,
                  F.col("category"), F.col("brand"), F.col("feature_tags")]
         ranked = reviews.top_n_ranked(batch, order, top_n).select(
             "rank", "category", "brand", "feature_tags", "review_count", "avg_rating")
-        ranked.write.mode("overwrite").parquet(table_dir)
+        ranked.write.mode("overwrite").parquet(f"{table_dir}/ranking")
 
-    _run(groups, rank, checkpoint, "complete", available_now)
-    return spark.read.parquet(table_dir)
+    _run(groups, rank, checkpoint, "complete", available_now, (table_dir,))
+    return spark.read.parquet(f"{table_dir}/ranking")
 
 
 def market_stream_monitor(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
@@ -116,7 +120,7 @@ def market_stream_monitor(spark: SparkSession, source: str, table_dir: str, chec
                                   .drop("created_at", "batch_id"))
         market.monitor(current).write.mode("overwrite").parquet(latest_dir)
 
-    _run(newest, refresh, checkpoint, "update", available_now)
+    _run(newest, refresh, checkpoint, "update", available_now, (table_dir,))
     return spark.read.parquet(latest_dir).orderBy(F.col("market_strength_score").desc_nulls_last(), "asin")
 
 
@@ -152,7 +156,7 @@ def market_price_alert_stream(spark: SparkSession, source: str, table_dir: str,
             path = f"{alerts_dir}/bucket={row['bucket']}"
             spark.createDataFrame([], alerts.drop("bucket").schema).write.mode("overwrite").parquet(path)
 
-    _run(stream, refresh, checkpoint, "append", available_now)
+    _run(stream, refresh, checkpoint, "append", available_now, (table_dir,))
     schema = ("asin string, snapshot_date date, previous_date date, previous_price double, "
               "current_price double, drop_pct double, bucket int")
     return spark.read.schema(schema).parquet(alerts_dir).drop("bucket")
