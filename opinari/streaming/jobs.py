@@ -75,7 +75,7 @@ def review_stream_monthly_volume(spark: SparkSession, source: str, table_dir: st
     is the last written count per key.
     """
     stream = _stream(spark, source, REVIEW_REQUIRED_COLUMNS)
-    d = reviews.dated(ingest.facet_filter(ingest.clean_reviews(stream)))
+    d = reviews.dated(ingest.facet_filter(ingest.typed_rows(stream)))
     counts = (d.where(F.col("category").isNotNull())
               .withColumn("event_time", F.col("review_month").cast("timestamp"))
               .withWatermark("event_time", lateness)
