@@ -41,6 +41,28 @@ def _stream(spark: SparkSession, source: str, required: list[str] | None = None,
     return reader.parquet(path)
 
 
+def upsert_rows(clean: DataFrame) -> DataFrame:
+    """The keyed-store columns; an absent optional source_channel becomes null."""
+    cols = [F.col(c) if c in clean.columns else F.lit(None).cast("string").alias(c) for c in UPSERT_COLUMNS]
+    return clean.select(*cols)
+
+
+def check_files(batch: DataFrame, required: list[str]) -> None:
+    """Fail the batch if any file it read lacks a required column.
+
+    The stream reads with one fixed schema, which would silently fill a
+    missing column with nulls; each new file's own footer schema is checked
+    instead (metadata only, one small read per file of the batch).
+    """
+    spark = batch.sparkSession
+    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect() if r[0]]
+    for f in files:
+        names = spark.read.parquet(f).schema.fieldNames()
+        missing = [c for c in required if c not in names]
+        if missing:
+            raise ValueError(f"Missing required columns {missing} in {f}")
+
+
 def _run(df: DataFrame, fn, checkpoint: str, mode: str = "append", available_now: bool = True,
          outputs: tuple[str, ...] = ()) -> None:
     for path in outputs:
@@ -59,7 +81,8 @@ def review_stream_ingest(spark: SparkSession, source: str, table_dir: str, check
     stream = _stream(spark, source, REVIEW_REQUIRED_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.clean_reviews(require_columns(batch, REVIEW_REQUIRED_COLUMNS)).select(*UPSERT_COLUMNS)
+        check_files(batch, REVIEW_REQUIRED_COLUMNS)
+        rows = upsert_rows(ingest.clean_reviews(require_columns(batch, REVIEW_REQUIRED_COLUMNS)))
         sinks.append_batch(rows, table_dir, batch_id)
 
     _run(stream, upsert, checkpoint, "append", available_now, (table_dir,))

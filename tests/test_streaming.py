@@ -52,3 +52,21 @@ def test_price_alerts_follow_restated_prices_across_batches(spark):
     spark.createDataFrame([row(13, 99.0, 3, 20)], schema).write.mode("append").parquet(src)
     second = stream_jobs.market_price_alert_stream(spark, src, out, ckpt)
     assert second.count() == 0
+
+
+def test_stream_fails_on_file_missing_required_column(spark):
+    import datetime as dt
+    from pyspark.errors import StreamingQueryException
+    cols = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title",
+            "review_text", "review_date"]
+    work = tempfile.mkdtemp(prefix="stream-missing-")
+    src = os.path.join(work, "src")
+    good = [("R1", "p", "b", "Vacuum", "4", "9", "t", "fine product here", "2024-01-01", dt.datetime(2024, 1, 2))]
+    schema = ", ".join(f"{c} string" for c in cols) + ", received_at timestamp"
+    spark.createDataFrame(good, schema).write.mode("append").parquet(src)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    assert stream_jobs.review_stream_ingest(spark, src, out, ckpt).count() == 1
+    # A later delivery without the brand column must stop the job, not be skipped.
+    spark.createDataFrame(good, schema).drop("brand").write.mode("append").parquet(src)
+    with pytest.raises((StreamingQueryException, ValueError)):
+        stream_jobs.review_stream_ingest(spark, src, out, ckpt)
