@@ -430,7 +430,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | N
     majority-class baseline are written beside it as a one-row table.
     """
     from ..operators import models
-    rows = models.classifier_rows(review_upsert(spark, data_dir, batch_id="classifier")).checkpoint()
+    rows = models.classifier_rows(review_upsert(spark, data_dir)).checkpoint()
     path = model_path or table_path(spark, "sentiment_model")
     model = models.train_sentiment(rows, path)
     pred = models.score_sentiment(model, rows).checkpoint()
@@ -455,4 +455,4 @@ def sales_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import models
-    return models.near_duplicates(review_upsert(spark, data_dir, batch_id="near_duplicates"))
+    return models.near_duplicates(review_upsert(spark, data_dir))
