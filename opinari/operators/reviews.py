@@ -235,7 +235,8 @@ def syndicated_review_groups(clean: DataFrame) -> DataFrame:
 
 def review_context_lines(d: DataFrame, max_reviews: int = 20) -> DataFrame:
     """The first reviews by review_id as one formatted context line each."""
-    top = top_n_ranked(d, [F.col("review_id")], max_reviews)
+    top = top_n_ranked(d, [F.col("review_id"), F.col("received_at")] if "received_at" in d.columns
+                       else [F.col("review_id")], max_reviews)
     line = F.concat(
         F.lit("Review ID: "), F.col("review_id"), F.lit(" | Brand: "), F.coalesce("brand", F.lit("nan")),
         F.lit(" | Product: "), F.coalesce("product_name", F.lit("nan")),
