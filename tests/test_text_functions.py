@@ -75,3 +75,21 @@ def test_display_theme(spark):
 def test_tokens_and_bigrams(spark):
     got = one(spark, tf.uni_and_bigrams(tf.tokens(F.col("v"))), "The pet_hair is a BIG problem, é x")
     assert got == ["pet_hair", "big", "problem", "pet_hair big", "big problem"]
+
+
+def test_parse_decimal_matches_python_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = "0123456789.,+-eE $ naNIfy\t"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(400)]
+    pattern = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+
+    def expected(v):
+        t = v.strip()
+        return float(t) if pattern.match(t) else None
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(tf.parse_decimal(F.col("v"))).collect()]
+    assert got == [expected(v) for v in values]
