@@ -315,6 +315,52 @@ SELECT feature_tags, week, mentions, CAST(baseline AS DOUBLE) AS baseline FROM b
 WHERE mentions >= 20 AND mentions >= 2 * baseline"""
 
 
+def _norm_question(x: str) -> str:
+    return (f"trim(regexp_replace(regexp_replace(lower({x}), '[^a-z0-9\\s/]', ' ', 'g'), '\\s+', ' ', 'g'))")
+
+
+def _first_match(expr: str, rules) -> str:
+    whens = " ".join(f"WHEN {_any(expr, words)} THEN {_q(value)}" for value, words in rules)
+    return f"CASE {whens} END"
+
+
+QUESTION_CLASSIFY_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+q AS (SELECT qid, {_norm_question('question')} AS norm_question FROM questions),
+nb AS (SELECT brand, {_norm_question('brand')} AS nb FROM (SELECT DISTINCT brand FROM d)),
+hit AS (SELECT qid, arg_min(brand, (-length(brand), brand)) AS brand
+        FROM q JOIN nb ON length(nb) > 0 AND contains(norm_question, nb) GROUP BY qid)
+SELECT q.qid, norm_question, {_first_match('norm_question', tx.QUESTION_CATEGORY_RULES)} AS category, hit.brand,
+       {_any('norm_question', tx.COMPLAINT_TERMS)} AS is_complaint,
+       {_any('norm_question', tx.PRODUCT_QUESTION_TERMS)} AS is_product_question
+FROM q LEFT JOIN hit USING (qid)"""
+
+REVIEW_CONTEXT_LINES_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+t AS (SELECT * FROM d ORDER BY review_id, received_at LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY review_id, received_at) AS INTEGER) AS rank, review_id,
+       'Review ID: ' || review_id || ' | Brand: ' || coalesce(brand, 'nan') || ' | Product: '
+       || coalesce(product_name, 'nan') || ' | Rating: ' || coalesce(CAST(rating AS VARCHAR), 'nan')
+       || ' | Text: ' || coalesce(review_text, 'nan') AS line
+FROM t"""
+
+
+def _quality_sql() -> str:
+    cols = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title", "review_text",
+            "review_date", "source_channel"]
+    parsers = {"rating": _num, "price": _num, "review_date": _date}
+    parts = []
+    for c in cols:
+        blank = f"({c} IS NOT NULL AND {_strip(c)} = '')"
+        unparse = (f"sum(CASE WHEN {c} IS NOT NULL AND NOT {blank} AND ({parsers[c](c)}) IS NULL THEN 1 ELSE 0 END)"
+                   if c in parsers else "CAST(NULL AS BIGINT)")
+        parts.append(f"""SELECT '{c}' AS column_name, count(*) AS total, count(*) - count({c}) AS nulls,
+       sum(CASE WHEN {blank} THEN 1 ELSE 0 END) AS blanks, {unparse} AS unparseable,
+       count(DISTINCT {c}) AS distinct_values FROM review_feed""")
+    return "\nUNION ALL ".join(parts)
+
+
+REVIEW_DATA_QUALITY_SQL = _quality_sql()
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -350,4 +396,7 @@ def queries() -> dict[str, str]:
         "rolling_review_velocity": ROLLING_REVIEW_VELOCITY_SQL,
         "monthly_theme_trend": MONTHLY_THEME_TREND_SQL,
         "theme_spike_weeks": THEME_SPIKE_WEEKS_SQL,
+        "question_classify": QUESTION_CLASSIFY_SQL,
+        "review_context_lines": REVIEW_CONTEXT_LINES_SQL,
+        "review_data_quality": REVIEW_DATA_QUALITY_SQL,
     }
