@@ -361,6 +361,39 @@ def _quality_sql() -> str:
 REVIEW_DATA_QUALITY_SQL = _quality_sql()
 
 
+def _category_pattern(expr: str) -> str:
+    whens = " ".join(f"WHEN {expr} = {_q(c)} THEN {_q(p)}" for c, p in tx.CATEGORY_TEXT_PATTERNS.items())
+    return f"CASE {whens} END"
+
+
+QUESTION_CANDIDATES_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+qn AS (SELECT qid, {_norm_question('question')} AS norm_question FROM questions),
+nb AS (SELECT brand, {_norm_question('brand')} AS nb FROM (SELECT DISTINCT brand FROM d)),
+hit AS (SELECT qid, arg_min(brand, (-length(brand), brand)) AS brand
+        FROM qn JOIN nb ON length(nb) > 0 AND contains(norm_question, nb) GROUP BY qid),
+q AS (SELECT qn.qid, {_first_match('norm_question', tx.QUESTION_CATEGORY_RULES)} AS category, hit.brand,
+             {_any('norm_question', tx.COMPLAINT_TERMS)} AS is_complaint
+      FROM qn LEFT JOIN hit USING (qid)),
+kept AS (
+  SELECT q.qid, q.is_complaint, d.review_id, d.rating, d.sentiment_label,
+         (d.sentiment_label IN ('negative', 'mixed') OR d.rating <= 3)
+         AND NOT {_any("lower(coalesce(d.review_title, '') || ' ' || coalesce(d.review_text, ''))",
+                       tx.NO_COMPLAINT_PHRASES)} AS x
+  FROM q JOIN d
+    ON (q.category IS NULL OR lower(d.category) = lower(q.category)
+        OR regexp_matches(lower(coalesce(d.product_name, '') || ' ' || coalesce(d.review_text, '')),
+                          {_category_pattern('q.category')}))
+   AND (q.brand IS NULL OR lower(d.brand) = lower(q.brand))),
+use_x AS (SELECT qid, bool_or(is_complaint AND x) AS use_x FROM kept GROUP BY qid)
+SELECT kept.qid, review_id, rating, sentiment_label FROM kept JOIN use_x USING (qid) WHERE NOT use_x OR x"""
+
+FACET_FILTER_SQL = f"""WITH {CLEAN_REVIEWS_CTE}
+SELECT * FROM d"""
+
+REVIEW_INGEST_SQL = f"""WITH {CLEAN_REVIEWS_CTE}
+SELECT * FROM clean"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -399,4 +432,7 @@ def queries() -> dict[str, str]:
         "question_classify": QUESTION_CLASSIFY_SQL,
         "review_context_lines": REVIEW_CONTEXT_LINES_SQL,
         "review_data_quality": REVIEW_DATA_QUALITY_SQL,
+        "question_candidates": QUESTION_CANDIDATES_SQL,
+        "facet_filter": FACET_FILTER_SQL,
+        "review_ingest": REVIEW_INGEST_SQL,
     }
