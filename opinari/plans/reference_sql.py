@@ -394,6 +394,32 @@ REVIEW_INGEST_SQL = f"""WITH {CLEAN_REVIEWS_CTE}
 SELECT * FROM clean"""
 
 
+MARKET_TAKEAWAYS_SQL = f"""WITH mon AS ({MARKET_MONITOR_SQL})
+SELECT * FROM (SELECT 'strongest' AS kind, asin, brand || ' ' || product_name AS label,
+                      CAST(market_strength_score AS DOUBLE) AS value
+               FROM mon WHERE market_strength_score IS NOT NULL ORDER BY market_strength_score DESC, asin LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'fastest_growth', asin, brand || ' ' || product_name, CAST(review_count_change_30d AS DOUBLE)
+               FROM mon WHERE review_count_change_30d IS NOT NULL ORDER BY review_count_change_30d DESC, asin LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'largest_price_drop', asin, brand || ' ' || product_name, CAST(price_change_30d AS DOUBLE)
+               FROM mon WHERE price_change_30d IS NOT NULL ORDER BY price_change_30d ASC, asin LIMIT 1)"""
+
+_MONITOR_CTES = f"""{_COLLAPSED_MARKET},
+c AS (SELECT *, current_price - list_price AS price_change_30d,
+             review_count - first_value(review_count) OVER (PARTITION BY asin ORDER BY snapshot_date)
+               AS review_count_change_30d FROM m),
+mon AS (SELECT *, round(current_rating * 20 + review_count_change_30d / 100 - sales_rank / 5, 2)
+                  AS market_strength_score
+        FROM c WHERE snapshot_date = (SELECT max(snapshot_date) FROM m)
+          AND category IS NOT NULL AND brand IS NOT NULL)"""
+
+PRODUCT_RISK_VS_MARKET_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {_RISK}, {_MONITOR_CTES}
+SELECT p.brand, p.product_name, p.category, mon.asin, p.risk_score, p.priority, mon.market_strength_score,
+       mon.current_rating, mon.sales_rank, mon.price_change_30d
+FROM prio p JOIN mon ON lower(trim(p.brand)) = lower(trim(mon.brand))
+                    AND lower(trim(p.product_name)) = lower(trim(mon.product_name))"""
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -435,4 +461,6 @@ def queries() -> dict[str, str]:
         "question_candidates": QUESTION_CANDIDATES_SQL,
         "facet_filter": FACET_FILTER_SQL,
         "review_ingest": REVIEW_INGEST_SQL,
+        "market_takeaways": MARKET_TAKEAWAYS_SQL,
+        "product_risk_vs_market": PRODUCT_RISK_VS_MARKET_SQL,
     }
