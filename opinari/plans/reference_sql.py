@@ -420,6 +420,22 @@ SELECT p.brand, p.product_name, p.category, mon.asin, p.risk_score, p.priority,
 FROM prio p JOIN mon ON lower(trim(p.brand)) = lower(trim(mon.brand))
                     AND lower(trim(p.product_name)) = lower(trim(mon.product_name))"""
 
+_ITEM = r"""\s*(?:'[^']*'|"[^"]*")\s*"""
+_LIST_LITERAL = rf"^\s*\[(?:{_ITEM}(?:,{_ITEM})*,?)?\]\s*$"
+
+TAG_STRING_REREAD_SQL = f"""SELECT review_id,
+  CASE WHEN feature_tags IS NULL THEN ['general']
+       WHEN regexp_matches(feature_tags, {_q(_LIST_LITERAL)})
+         THEN list_transform(regexp_extract_all(regexp_extract(feature_tags, {_q(r"^\s*\[(.*)\]\s*$")}, 1),
+                                                {_q("""'[^']*'|"[^"]*\"""")}), lambda x: x[2:-2])
+       WHEN contains(feature_tags, '|')
+         THEN list_filter(list_transform(string_split(feature_tags, '|'), lambda x: {_strip('x')}),
+                          lambda x: x <> '')
+       ELSE [feature_tags] END AS feature_tags,
+  sentiment_label, rating
+FROM tag_exports"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -463,4 +479,5 @@ def queries() -> dict[str, str]:
         "review_ingest": REVIEW_INGEST_SQL,
         "market_takeaways": MARKET_TAKEAWAYS_SQL,
         "product_risk_vs_market": PRODUCT_RISK_VS_MARKET_SQL,
+        "tag_string_reread": TAG_STRING_REREAD_SQL,
     }
