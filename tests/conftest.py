@@ -12,7 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from opinari.session import build_session
     s = build_session("local[*]", 8)
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opinari-test-"))
+    if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opinari-test-"))
     yield s
     s.stop()
 
