@@ -208,7 +208,7 @@ def parse_tag_string(c: str | Column) -> Column:
     """Theme list from a serialised tag string: list literal, pipe list or single value."""
     s = _col(c)
     item = r"""\s*(?:'[^']*'|"[^"]*")\s*"""
-    list_literal = rf"^\s*\[(?:{item}(?:,{item})*,?)?\]\s*$"
+    list_literal = rf"^\s*\[(?:{item}(?:,{item})*,?)?\s*\]\s*$"
     inner = F.regexp_extract(s, r"^\s*\[(.*)\]\s*$", 1)
     items = F.regexp_extract_all(inner, F.lit(r"""'([^']*)'|"([^"]*)\""""), 0)
     unquoted = F.transform(items, lambda x: F.substring(x, 2, F.length(x) - 2))

@@ -421,7 +421,7 @@ FROM prio p JOIN mon ON lower(trim(p.brand)) = lower(trim(mon.brand))
                     AND lower(trim(p.product_name)) = lower(trim(mon.product_name))"""
 
 _ITEM = r"""\s*(?:'[^']*'|"[^"]*")\s*"""
-_LIST_LITERAL = rf"^\s*\[(?:{_ITEM}(?:,{_ITEM})*,?)?\]\s*$"
+_LIST_LITERAL = rf"^\s*\[(?:{_ITEM}(?:,{_ITEM})*,?)?\s*\]\s*$"
 
 TAG_STRING_REREAD_SQL = f"""SELECT review_id,
   CASE WHEN feature_tags IS NULL THEN ['general']

@@ -93,3 +93,42 @@ def test_parse_decimal_matches_python_on_random_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(tf.parse_decimal(F.col("v"))).collect()]
     assert got == [expected(v) for v in values]
+
+
+def test_parse_tag_string_matches_python_literal_rules(spark):
+    import ast
+    import random
+
+    rng = random.Random(5)
+    words = ["battery", "noise", "price/value", "General", "a b", "", " "]
+
+    def shape():
+        picked = [rng.choice(words) for _ in range(rng.randint(0, 3))]
+        kind = rng.randint(0, 4)
+        if kind == 0:
+            return "[" + ", ".join(repr(w) for w in picked) + "]"
+        if kind == 1:
+            return "[" + ",".join('"' + w + '"' for w in picked) + (", ]" if picked else "]")
+        if kind == 2:
+            return rng.choice(["", " ", "|"]).join(picked) + rng.choice(["", "|", " || "])
+        if kind == 3:
+            return rng.choice(words)
+        return None
+
+    def expected(s):
+        if s is None:
+            return ["general"]
+        try:
+            v = ast.literal_eval(s)
+            if isinstance(v, list):
+                return v
+        except (ValueError, SyntaxError):
+            pass
+        if "|" in s:
+            return [p.strip() for p in s.split("|") if p.strip()]
+        return [s]
+
+    values = [shape() for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(tf.parse_tag_string(F.col("v"))).collect()]
+    assert got == [expected(v) for v in values]
