@@ -132,3 +132,20 @@ def test_parse_tag_string_matches_python_literal_rules(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(tf.parse_tag_string(F.col("v"))).collect()]
     assert got == [expected(v) for v in values]
+
+
+def test_normalize_question_matches_python_rules(spark):
+    import random
+    import re
+
+    rng = random.Random(3)
+    alphabet = "abcXYZ019 /?!é\tÜ -_.,K&B"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+
+    def expected(v):
+        t = re.sub(r"[^a-z0-9\s/]", " ", v.lower())
+        return re.sub(r"\s+", " ", t).strip()
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(tf.normalize_question(F.col("v"))).collect()]
+    assert got == [expected(v) for v in values]
