@@ -1,12 +1,10 @@
-"""Connected components of the reviewer-listing graph by iterative min-label propagation.
-
-Every vertex starts with its own label (listings) or the smallest adjacent
-listing (reviewers); each round moves the smallest label across every edge
-in both directions with two grouped aggregates. A round that changes no
-label ends the loop; each round's labels are checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor recomputes one
-round, not all of them. The loop runs O(diameter) rounds; only a count of
-changed labels reaches the driver per round.
+"""Connected components of large graphs, and the reviewer communities built on them.
+
+Every round replaces each vertex's edges by edges to the smallest vertex it
+can see (first for its larger neighbours, then for its smaller ones). Paths
+shorten by a constant factor each round, so a long chain takes a number of
+rounds that grows with the logarithm of its length. The loop ends when a round
+leaves the edges as they were; it has no other limit.
 """
 
 from __future__ import annotations
@@ -14,30 +12,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..sources.scratch import stored
 
 
-def reviewer_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """username, component (smallest listing id), component_users, component_listings.
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """For rows (hub, node): edges from each node, and from the hub, to the hub's smallest vertex.
+
+    The smallest vertices are written before the join, so a hub with very many
+    neighbours is split over tasks.
+    """
+    least = stored(pairs.groupBy("hub").agg(F.min("node").alias("low"))
+                   .select("hub", F.least("hub", "low").alias("low")), "smallest")
+    return pairs.join(least, "hub").select("hub", "node", "low")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node, component: the smallest node reachable from every node that has an edge.
 
-    ``edges`` has columns ``username`` and ``listing``, both non-null.
+    ``edges`` has two columns of one orderable type, in any direction, with
+    repeats and self-loops allowed; rows with a null end are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select("username", "listing").distinct().checkpoint()
-    user_label = e.groupBy("username").agg(F.min("listing").alias("label"))
-    for _ in range(max_rounds):
-        listing_label = (e.join(user_label, "username").groupBy("listing")
-                         .agg(F.min("label").alias("label")))
-        new_user = (e.join(listing_label, "listing").groupBy("username")
-                    .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new_user.join(user_label.withColumnRenamed("label", "old"), "username")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        user_label = new_user
-        if changed == 0:
+    a, b = edges.columns
+    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+    loops = stored(ends.where("a = b").select("a").distinct(), "loops")
+    current = stored(ends.where("a <> b").select(F.greatest("a", "b").alias("hub"), F.least("a", "b").alias("node"))
+                     .distinct(), "edges")
+    seen = None
+    while True:
+        both = current.unionByName(current.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
+        large = (_to_smallest(both).where("node > hub")
+                 .select(F.col("node").alias("hub"), F.col("low").alias("node")).distinct())
+        low = _to_smallest(stored(large, "edges"))
+        small = (low.where("node <> low").select(F.col("node").alias("hub"), F.col("low").alias("node"))
+                 .unionByName(low.select("hub", F.col("low").alias("node"))).distinct())
+        current = stored(small, "edges")
+        state = current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hub, node))")).first()
+        if state == seen:
             break
-    sizes_u = user_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    listings = (e.join(user_label, "username").select("listing", "label").distinct()
-                .groupBy("label").agg(F.count(F.lit(1)).alias("component_listings")))
-    return (user_label.join(sizes_u, "label").join(listings, "label")
-            .select("username", F.col("label").alias("component"), "component_users", "component_listings"))
+        seen = state
+    joined = current.select(F.col("hub").alias("node"), F.col("node").alias("component"))
+    roots = joined.select(F.col("component").alias("node"), "component")
+    alone = loops.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    return joined.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def reviewer_components(edges: DataFrame) -> DataFrame:
+    """username, component (smallest listing id), component_users, component_listings.
+
+    ``edges`` has columns ``username`` and ``listing``, both non-null. Listings
+    sort before reviewers, so the smallest vertex of a component is a listing.
+    """
+    vertex = connected_components(edges.select(F.concat(F.lit("l"), "listing").alias("listing"),
+                                               F.concat(F.lit("u"), "username").alias("username")))
+    named = stored(vertex.select(F.col("node").startswith("u").alias("is_user"), F.expr("substr(node, 2)").alias("name"),
+                                 F.expr("substr(component, 2)").alias("component")), "communities")
+    sizes = stored(named.groupBy("component").agg(F.count_if("is_user").alias("component_users"),
+                                                  F.count_if(~F.col("is_user")).alias("component_listings")), "sizes")
+    return (named.where("is_user").join(sizes, "component")
+            .select(F.col("name").alias("username"), "component", "component_users", "component_listings"))
