@@ -27,6 +27,7 @@ _LOWER[65:91] += 32
 _LOWER_VALUES = _BYTE_VALUES[_LOWER]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
@@ -66,11 +67,13 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
 class Words:
     """The words of several documents in reading order.
 
-    ``hashes`` has one entry per word, ``begin`` and ``end`` are byte positions
+    ``values`` are the numbers that stand for the bytes in hashes. ``hashes``
+    has one entry per word, ``begin`` and ``end`` are byte positions
     in ``data``, and document ``d`` owns words ``first[d]`` to ``first[d + 1]``.
     """
 
     data: np.ndarray
+    values: np.ndarray
     hashes: np.ndarray
     begin: np.ndarray
     end: np.ndarray
@@ -102,14 +105,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """Split a string column into hashed words; ``lower`` folds A-Z first."""
+def words(column: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Split a string column into hashed words; ``lower`` folds A-Z first.
+
+    With ``letters``, every ASCII character that is not a letter also ends a word.
+    """
     data, bounds = text_bytes(column)
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
-        return Words(data, np.zeros(0, dtype=np.uint64), none, none, np.zeros(len(column) + 1, dtype=np.int64))
-    inside = ~_SPACE[data]
+        return Words(data, none.view(np.uint64), none.view(np.uint64), none, none, np.zeros(len(column) + 1, dtype=np.int64))
+    inside = ~(_NOT_LETTER if letters else _SPACE)[data]
     row_start = np.zeros(n + 1, dtype=bool)
     row_start[bounds] = True
     opens, closes = inside.copy(), inside.copy()
@@ -117,7 +123,7 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     closes[:-1] &= ~inside[1:] | row_start[1:n]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
-    return Words(data, span_hashes(values, begin, end), begin, end, np.searchsorted(begin, bounds))
+    return Words(data, values, span_hashes(values, begin, end), begin, end, np.searchsorted(begin, bounds))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -137,6 +143,3 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
             yield batch.slice(at, upto - at)
             at = upto
 
-
-def string_of(values: list[str | None]) -> pa.Array:
-    return pa.array(values, type=pa.string())
