@@ -24,7 +24,7 @@ from . import textarrays
 from .columns import id_and_text
 
 SHINGLE_BYTES = 12
-SCALE = 32
+SCALE = 16
 BLOCK_ROWS = 20_000
 
 _LIMIT = np.uint64((1 << 64) // SCALE)

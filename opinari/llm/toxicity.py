@@ -152,7 +152,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     counted = sample.mapInArrow(_counts, "term long, other long, toxic long").groupBy("term").agg(
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") + 0.0) / max(1, toxic) / ((F.col("other") + 1.0) / max(1, other))
-    found = (counted.where((F.col("toxic") >= 3) & (excess >= 8)).orderBy(F.desc(excess * F.sqrt("toxic")), "term")
+    found = (counted.where((F.col("toxic") >= 3) & (excess >= 5)).orderBy(F.desc(excess * F.sqrt("toxic")), "term")
              .limit(MAX_TERMS).select("term").toPandas()["term"].to_numpy(dtype=np.int64))
     fixed = _terms(pa.array(INSULTS))
     fixed = np.unique(fixed[1][:len(INSULTS)])
