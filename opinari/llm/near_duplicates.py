@@ -9,12 +9,15 @@ key is one band of each, so ``a + b`` bands serve ``a * b`` tables and only
 Keys only propose candidates. Links are confirmed on the full shingle sets:
 
 1. Documents with equal sets form a class; one representative goes on.
-2. In every bucket the first members in id order are compared with the later
+2. Shingles that no other candidate has bound every similarity from above.
+   Documents with too many of them can have no link, and pairs whose bound is
+   too low need no comparison. This settles families of heavily edited copies.
+3. In every bucket the first members in id order are compared with the later
    members that are not yet connected to them. Members found connected need no
    comparison, so large groups of copies cost one comparison each. Buckets
    whose members are still unconnected continue with four times as many leading
    members, until every pair is either compared or connected.
-3. Components of the confirmed links give the groups.
+4. Components of the confirmed links give the groups.
 """
 
 from __future__ import annotations
@@ -96,8 +99,32 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sizes = shingle_sets(batch.column("text"))
         ends = np.cumsum(sizes)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([hashes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
-            names=["doc_id", "shingles"])
+            [batch.column("doc_id"), pa.array(sizes),
+             pa.array([hashes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
+            names=["doc_id", "n_shingles", "shingles"])
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            some = batch.slice(at, 200)
+            sizes = some.column("n_shingles").to_numpy()
+            hashes = np.frombuffer(b"".join(some.column("shingles").to_pylist()), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.repeat(some.column("doc_id").to_numpy(), sizes))],
+                                             names=["shingle", "doc_id"])
+
+
+def _profiles(sets: DataFrame) -> DataFrame:
+    """doc_id, own, common: how many shingles only this document has, and how many others may share.
+
+    Documents whose own shingles alone rule out every link are left out.
+    """
+    alone = (sets.mapInArrow(_single_shingles, "shingle long, doc_id long").groupBy("shingle")
+             .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
+             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+    counted = sets.select("doc_id", "n_shingles").join(alone, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return (counted.where(100 * F.col("own") <= (100 - SIMILARITY_PERCENT) * F.col("n_shingles"))
+            .select("doc_id", "own", (F.col("n_shingles") - F.col("own")).alias("common")))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +158,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     chunked = stored(pairs.select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), spread).alias("chunk")),
                      "comparisons")
     wanted = chunked.unionByName(chunked.select("leader", F.col("leader").alias("doc_id"), "chunk").distinct())
-    rows = (wanted.join(sets, "doc_id").withColumn("follows", F.col("leader") != F.col("doc_id"))
+    rows = (wanted.join(sets.drop("n_shingles"), "doc_id").withColumn("follows", F.col("leader") != F.col("doc_id"))
             .repartition("leader", "chunk").sortWithinPartitions("leader", "chunk", "follows"))
     return rows.select("leader", "doc_id", "shingles").mapInArrow(_compare, "leader long, doc_id long")
 
@@ -162,15 +189,19 @@ def _links(representatives: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links that connect every component of similar representatives."""
     members = _buckets(representatives)
     involved = members.select("doc_id").distinct()
-    sets = stored(docs.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
-    members = members.withColumn("component", F.col("doc_id"))
+    sets = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary"), "sets")
+    members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
+    possible = (100 * F.least("common", "lead_common") >= SIMILARITY_PERCENT * (
+        F.greatest("common", "lead_common") + F.col("own") + F.col("lead_own")))
     links, compared, leaders = None, None, 1
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("doc_id")
         first = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-                       .select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("lead_component")),
+                       .select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("lead_component"),
+                               F.col("own").alias("lead_own"), F.col("common").alias("lead_common")),
                        "leaders")
-        pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component")
+        pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(possible)
                  .select("leader", "doc_id").distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "doc_id"], "left_anti")
