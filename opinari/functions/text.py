@@ -219,3 +219,8 @@ def parse_tag_string(c: str | Column) -> Column:
         .when(s.contains("|"), piped)
         .otherwise(F.array(s))
     )
+
+
+def utc_date(instant: str) -> F.Column:
+    """Calendar date of a timestamp column in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))

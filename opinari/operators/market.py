@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import text as tf
 from .ranking import dense_position
 
 KEY = ["asin", "snapshot_date"]
@@ -133,7 +134,7 @@ def redeliveries(raw: DataFrame) -> DataFrame:
     return (g.where(F.col("deliveries") > 1)
             .select(*KEY, "deliveries", "distinct_fetches", (F.col("_versions") > 1).alias("restated"),
                     "first_price", "last_price",
-                    F.datediff(F.to_date("_first_fetch"), F.col("snapshot_date")).cast("int").alias("lag_days")))
+                    F.datediff(tf.utc_date("_first_fetch"), F.col("snapshot_date")).cast("int").alias("lag_days")))
 
 
 def price_rank_sensitivity(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The dump's header names vary between sources; each field takes the first
 candidate name present (resolved at plan time from ``df.columns``). Input
-order matters for de-duplication (the first row of a file wins), so rows get
-an order key at the scan: ``monotonically_increasing_id`` grows with the file
-split and the row position inside it, which is the file order.
+order matters for de-duplication (the first row wins). ``read_dump`` notes the
+file and the row number in it as ``_order``; a table without that column is
+taken in the order in which Spark holds it.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def normalise(raw: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"Missing required columns {missing}. Columns found: {df.columns}")
 
-    df = df.withColumn("_order", F.monotonically_increasing_id())
+    if "_order" not in df.columns:
+        df = df.withColumn("_order", F.monotonically_increasing_id())
     product = F.coalesce(quoted(cols["product"]).cast("string"), F.lit("Unknown Product"))
     brand = (F.coalesce(quoted(cols["brand"]).cast("string"), F.lit("Unknown")) if cols["brand"]
              else F.lit("Unknown"))

@@ -46,7 +46,7 @@ def review_kpis(d: DataFrame) -> DataFrame:
                  F.count_distinct("product_name").alias("product_count"))
 
 
-def approx_review_kpis(d: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_review_kpis(d: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As ``review_kpis`` with HyperLogLog++ distinct counts (one pass, no Expand)."""
     return d.agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"),
                  F.approx_count_distinct("brand", rsd).alias("brand_count"),
@@ -185,8 +185,8 @@ def week_start(c) -> F.Column:
 
 def late_review_report(clean: DataFrame, late_days: int = 30) -> DataFrame:
     rows = (clean.where(F.col("review_date").isNotNull())
-            .withColumn("lag_days", F.datediff(F.to_date("received_at"), F.col("review_date")))
-            .withColumn("received_month", F.trunc(F.to_date("received_at"), "month")))
+            .withColumn("lag_days", F.datediff(tf.utc_date("received_at"), F.col("review_date")))
+            .withColumn("received_month", F.trunc(tf.utc_date("received_at"), "month")))
     return (rows.groupBy("received_month")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sum((F.col("lag_days") > late_days).cast("long")).alias("late_rows"),

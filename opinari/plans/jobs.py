@@ -7,6 +7,8 @@ the session's shared folder (``session.table_path``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -17,6 +19,16 @@ from ..sources import sinks
 from ..sources.tables import read_dump, read_market, read_review_feed, read_table
 
 
+def _input_tag(data_dir: str) -> str:
+    """A short name for an input folder; the same folder always gets the same one."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _own_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job writes unless told otherwise: one place for each input folder."""
+    return table_path(spark, f"{name}-{_input_tag(data_dir)}")
+
+
 # ---------------------------------------------------------------- review load
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +57,13 @@ def filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Load the review feed and write the clean table as Parquet (replacing it)."""
-    out = out_path or table_path(spark, "reviews_clean")
+    out = out_path or _own_path(spark, "reviews_clean", data_dir)
     return sinks.write_parquet(clean_reviews(spark, data_dir), out)
 
 
 def review_quarantine(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Rows the load drops or repairs, with reasons, written beside the clean load."""
-    out = out_path or table_path(spark, "reviews_quarantine")
+    out = out_path or _own_path(spark, "reviews_quarantine", data_dir)
     return sinks.write_parquet(ingest.quarantine(read_review_feed(spark, data_dir)), out)
 
 
@@ -273,16 +285,18 @@ def evidence_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                     batch: str = "questions") -> DataFrame:
+                     batch: str | None = None) -> DataFrame:
     """Answer the folder's question batch and write it into the ai_insights table.
 
     The table is partitioned by batch name with dynamic overwrite, so running a
-    batch again replaces its rows instead of adding copies.
+    batch again replaces its rows instead of adding copies, and other batches
+    stay. Unless named, a batch is known by its input folder.
     """
+    batch = batch or _input_tag(data_dir)
     d, cls, docs, top, hits = _hits(spark, data_dir)
     n = d.agg(F.count(F.lit(1)).alias("_n"))
     out = retrieval.answers(cls, docs, top, hits, n)
-    target = table_dir or table_path(spark, "ai_insights")
+    target = table_dir or _own_path(spark, "ai_insights", data_dir)
     sinks.claim_output(spark, target)
     (out.withColumn("batch", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
@@ -298,11 +312,15 @@ UPSERT_COLUMNS = ["review_id", "product_name", "brand", "category", "rating", "p
 
 
 def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                  batch_id: str = "feed") -> DataFrame:
-    """Merge the review feed into product_reviews: one row per review_id, newest delivery wins."""
-    target = table_dir or table_path(spark, "product_reviews")
+                  batch_id: str | None = None) -> DataFrame:
+    """Merge the review feed into product_reviews: one row per review_id, newest delivery wins.
+
+    A batch replaces only an earlier write of itself. Unless named, it is known
+    by its input folder.
+    """
+    target = table_dir or _own_path(spark, "product_reviews", data_dir)
     rows = clean_reviews(spark, data_dir).select(*UPSERT_COLUMNS)
-    sinks.append_batch(rows, target, batch_id)
+    sinks.append_batch(rows, target, batch_id or _input_tag(data_dir))
     return sinks.current_versions(spark, target, "review_id", ["received_at"]).select(
         *UPSERT_COLUMNS, "created_at")
 
@@ -311,7 +329,7 @@ def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
 
 def enriched_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write clean reviews as CSV (themes joined by '|') and return the file read back as strings."""
-    out = out_path or table_path(spark, "enriched_reviews_csv")
+    out = out_path or _own_path(spark, "enriched_reviews_csv", data_dir)
     rows = clean_reviews(spark, data_dir).withColumn("feature_tags", F.array_join("feature_tags", "|"))
     sinks.write_csv(rows, out)
     return sinks.read_csv_back(spark, out)
@@ -340,7 +358,7 @@ def dump_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_balanced_sample(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Seeded capped sample of the normalised dump, written as a CSV folder with a header."""
-    out = out_path or table_path(spark, "dump_sample_csv")
+    out = out_path or _own_path(spark, "dump_sample_csv", data_dir)
     sample = prep.balanced_sample(prep.normalise(read_dump(spark, data_dir)))
     sinks.write_csv(prep.sample_for_csv(sample), out)
     return sample
@@ -353,12 +371,12 @@ def dump_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_enrich_chain(spark: SparkSession, data_dir: str, sample_path: str | None = None,
                       out_path: str | None = None) -> DataFrame:
     """Read the written dump sample back and run it through the review load."""
-    src = sample_path or table_path(spark, "dump_sample_csv")
+    src = sample_path or _own_path(spark, "dump_sample_csv", data_dir)
     dump_balanced_sample(spark, data_dir, src)
     rows = ingest.clean_reviews(sinks.read_csv_back(spark, src))
     cols = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title",
             "review_text", "review_date", "combined_text", "feature_tags", "sentiment_label"]
-    out = out_path or table_path(spark, "dump_enriched")
+    out = out_path or _own_path(spark, "dump_enriched", data_dir)
     return sinks.write_parquet(rows.select(*cols), out)
 
 
@@ -386,9 +404,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    import hashlib
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, f"{name}-{tag}"), f"{shared_dir(spark)}/streams/{name}-{tag}"
+    return _own_path(spark, name, data_dir), f"{shared_dir(spark)}/streams/{name}-{_input_tag(data_dir)}"
 
 
 def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +447,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | N
     """
     from ..operators import models
     rows = models.classifier_rows(review_upsert(spark, data_dir)).checkpoint()
-    path = model_path or table_path(spark, "sentiment_model")
+    path = model_path or _own_path(spark, "sentiment_model", data_dir)
     model = models.train_sentiment(rows, path)
     pred = models.score_sentiment(model, rows).checkpoint()
     majority = (rows.where(~F.col("is_test")).groupBy("label").count()

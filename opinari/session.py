@@ -35,8 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and written tables, shared by all executors.
 
-    Uses the cluster's checkpoint directory. Only when none is configured (a
-    local run or a test) a fresh local folder is created and registered.
+    Uses the cluster's checkpoint directory. Only a local master, where all
+    tasks see the same disk, gets a fresh temporary folder if none is configured.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="opinari-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -41,23 +41,8 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').option("inferSchema", False).csv(path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A feed written as one large row group is read by a single task, and the
-    text enrichment after it is CPU-bound. When the scan already has at least
-    as many splits as the default parallelism (the normal case for large
-    inputs) nothing is added; otherwise a round-robin repartition of the raw
-    rows lets every core enrich a share.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "review_feed"))
+    return read_table(spark, data_dir, "review_feed")
 
 
 def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +50,10 @@ def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_header(read_table(spark, data_dir, "review_dump"))
+    """The dump with clean column names and ``_order``, the place of each row in file order."""
+    dump = read_table(spark, data_dir, "review_dump")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return clean_header(dump.select("*", place.alias("_order")))
 
 
 def quoted(name: str):

@@ -90,8 +90,11 @@ def review_stream_ingest(spark: SparkSession, source: str, table_dir: str, check
 
 
 def review_stream_monthly_volume(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                                 lateness: str = "550 days", available_now: bool = True) -> DataFrame:
-    """Monthly counts per category with event time = review month and bounded lateness.
+                                 lateness_days: int = 550, available_now: bool = True) -> DataFrame:
+    """Monthly counts per category; rows up to ``lateness_days`` behind the newest review date count.
+
+    State is kept by month start, which lies up to 30 days before a review's
+    date, so a month stays open that much longer.
 
     The aggregation state is kept per (month, category) and dropped once the
     watermark passes; each batch writes the counts it updated, and the table
@@ -101,7 +104,7 @@ def review_stream_monthly_volume(spark: SparkSession, source: str, table_dir: st
     d = reviews.dated(ingest.facet_filter(ingest.typed_rows(stream)))
     counts = (d.where(F.col("category").isNotNull())
               .withColumn("event_time", F.col("review_month").cast("timestamp"))
-              .withWatermark("event_time", lateness)
+              .withWatermark("event_time", f"{lateness_days + 31} days")
               .groupBy("event_time", "category").agg(F.count(F.lit(1)).alias("review_count")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
