@@ -3,7 +3,8 @@
 The vocabularies used here split a text at white space before anything else, so
 a text's ids are the ids of its words one after another. Words repeat far more
 often than they differ; a worker keeps the ids of words it has met and sends
-only new ones to the tokenizer.
+only new ones to the tokenizer. They also ignore letter case, so A-Z is folded
+before words are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 
 _MARK = "\x01"
 _encoders: dict[str, WordEncoder] = {}
@@ -66,6 +67,8 @@ class WordEncoder:
         A null text counts as empty.
         """
         text = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), "\n", " ")
+        if not pc.any(pc.match_substring(text, "<|")).as_py():  # capitals matter in the names of special tokens only
+            text = pc.ascii_lower(text)
         split = pc.split_pattern(text, " ")
         coded = split.flatten().dictionary_encode()
         known = coded.dictionary.to_pylist()

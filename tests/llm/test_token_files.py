@@ -16,7 +16,7 @@ from opinari.sources.scratch import new_folder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " ", "\n\n", "a  b\n\nc", "Don't STOP", "été ́x", "İstanbul ΣΑΣ x y", "tab\tand\x0bfeed",
-       "<|endoftext|> in<|startoftext|>side", "mark \x01 and\x01x", "日本語の 😀🚀 12345", "x" * 70000]
+       "<|endoftext|> in<|startoftext|>side", "<|ENDOFTEXT|> A", "mark \x01 and\x01x", "日本語の 😀🚀 12345", "x" * 70000]
 
 
 def plain(text):
