@@ -39,6 +39,7 @@ SIMILARITY_PERCENT = 75
 BANDS = 12
 BAND_WIDTH = 2
 CHUNK = 32
+GROWTH = 16
 
 _seeds = np.random.default_rng(7)
 _FLIPS = _seeds.integers(0, 1 << 32, 2 * BANDS * BAND_WIDTH, dtype=np.uint32)
@@ -185,8 +186,11 @@ def _buckets(representatives: DataFrame) -> DataFrame:
     return stored(keys.join(repeated, "bucket", "left_semi"), "buckets")
 
 
-def _links(representatives: DataFrame, docs: DataFrame) -> DataFrame:
-    """Confirmed links that connect every component of similar representatives."""
+def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None:
+    """doc_id, component for every representative with a confirmed link; None without links.
+
+    Each round joins only the components that its new links touch.
+    """
     members = _buckets(representatives)
     involved = members.select("doc_id").distinct()
     sets = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -194,7 +198,7 @@ def _links(representatives: DataFrame, docs: DataFrame) -> DataFrame:
     members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
     possible = (100 * F.least("common", "lead_common") >= SIMILARITY_PERCENT * (
         F.greatest("common", "lead_common") + F.col("own") + F.col("lead_own")))
-    links, compared, leaders = None, None, 1
+    components, compared, leaders = None, None, 1
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("doc_id")
         first = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
@@ -202,25 +206,42 @@ def _links(representatives: DataFrame, docs: DataFrame) -> DataFrame:
                                F.col("own").alias("lead_own"), F.col("common").alias("lead_common")),
                        "leaders")
         pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(possible)
-                 .select("leader", "doc_id").distinct())
+                 .groupBy("leader", "doc_id").agg(F.first("lead_component").alias("lead_component"),
+                                                  F.first("component").alias("component")))
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "doc_id"], "left_anti")
         pairs = stored(pairs, "pairs")
         if not pairs.isEmpty():
             compared = pairs if compared is None else compared.unionByName(pairs)
-            found = stored(_confirmed(pairs, sets), "links")
-            links = found if links is None else links.unionByName(found)
-            components = stored(connected_components(links), "components").withColumnRenamed("node", "doc_id")
-            members = (members.drop("component").join(components, "doc_id", "left")
-                       .withColumn("component", F.coalesce("component", "doc_id")))
+            found = _confirmed(pairs.select("leader", "doc_id"), sets).join(pairs, ["leader", "doc_id"])
+            found = stored(found.select("lead_component", "component"), "links")
+            if not found.isEmpty():
+                merged = stored(connected_components(found), "merged").toDF("component", "joined")
+                components = stored(_merged(components, merged), "components")
+                members = (members.join(merged, "component", "left")
+                           .withColumn("component", F.coalesce("joined", "component")).drop("joined"))
         unsettled = stored(members.groupBy("bucket")
                            .agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                 F.count(F.lit(1)).alias("size"))
                            .where((F.col("low") != F.col("high")) & (F.col("size") > leaders + 1)).select("bucket"),
                            "unsettled")
         members = stored(members.join(unsettled, "bucket", "left_semi"), "unsettled-members")
-        leaders *= 4
-    return links
+        leaders *= GROWTH
+    return components
+
+
+def _merged(components: DataFrame | None, merged: DataFrame) -> DataFrame:
+    """doc_id, component after the components of ``merged`` joined into larger ones.
+
+    A component is named by its smallest document, so one that was a single
+    document until now enters under its own id.
+    """
+    new = merged.select(F.col("component").alias("doc_id"), F.col("joined").alias("component"))
+    if components is None:
+        return new
+    moved = (components.join(merged, "component", "left")
+             .select("doc_id", F.coalesce("joined", "component").alias("component")))
+    return moved.unionByName(new.join(components, "doc_id", "left_anti"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -240,11 +261,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     full = stored(full.select("doc_id", "n_shingles", "representative"), "members")
     representatives = signatures.join(classes.select(F.col("representative").alias("doc_id")).distinct(),
                                       "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = _links(representatives, docs)
+    components = _components(representatives, docs)
     grouped = full
-    if links is not None:
-        components = stored(connected_components(links), "components")
-        grouped = full.join(components.withColumnRenamed("node", "representative"), "representative", "left")
+    if components is not None:
+        grouped = full.join(components.withColumnRenamed("doc_id", "representative"), "representative", "left")
     else:
         grouped = full.withColumn("component", F.lit(None).cast("long"))
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
