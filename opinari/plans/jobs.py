@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ..operators import graph, ingest, market, mining, prep, retrieval, reviews, risk, summary
 from ..session import shared_dir, table_path
 from ..sources import sinks
+from ..sources.csv_files import read_market_csv, read_review_csv
+from ..sources.scratch import stored
 from ..sources.tables import read_dump, read_market, read_review_feed, read_table
 
 
@@ -61,6 +63,12 @@ def review_ingest(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return sinks.write_parquet(clean_reviews(spark, data_dir), out)
 
 
+def review_csv_ingest(spark: SparkSession, csv_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load a folder of review CSV files and write the clean table as Parquet (replacing it)."""
+    out = out_path or _own_path(spark, "reviews_clean", csv_dir)
+    return sinks.write_parquet(ingest.clean_reviews(read_review_csv(spark, csv_dir)), out)
+
+
 def review_quarantine(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Rows the load drops or repairs, with reasons, written beside the clean load."""
     out = out_path or _own_path(spark, "reviews_quarantine", data_dir)
@@ -188,6 +196,16 @@ def review_context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ market
 
+def market_csv_load(spark: SparkSession, csv_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load a folder of snapshot CSV files and write the typed table as Parquet (replacing it).
+
+    All rows are read into a scratch table first, so a wrong date fails the
+    load before an earlier table is replaced.
+    """
+    snapshots = stored(read_market_csv(spark, csv_dir), "snapshots")
+    return sinks.write_parquet(snapshots, out_path or _own_path(spark, "market_snapshots", csv_dir))
+
+
 def market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     m = market.with_changes(market.collapse(read_market(spark, data_dir)))
     return m.select("asin", "snapshot_date", "current_price", "list_price", "review_count",

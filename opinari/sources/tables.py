@@ -1,4 +1,4 @@
-"""Input tables: Parquet folders of the raw feeds and CSV files with varying headers."""
+"""Input tables: Parquet folders of the raw feeds."""
 
 from __future__ import annotations
 
@@ -35,12 +35,6 @@ def clean_header(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header, every column read as a string (no inference)."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').option("inferSchema", False).csv(path))
-
-
 def read_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_feed")
 
