@@ -3,8 +3,9 @@
 Every round replaces each vertex's edges by edges to the smallest vertex it
 can see (first for its larger neighbours, then for its smaller ones). Paths
 shorten by a constant factor each round, so a long chain takes a number of
-rounds that grows with the logarithm of its length. The loop ends when a round
-leaves the edges as they were; it has no other limit.
+rounds that grows with the logarithm of its length. The loop ends when every
+vertex points straight at the smallest one of its component; it has no other
+limit.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "hub").select("hub", "node", "low")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex has one edge at most and points at a vertex that has none."""
+    ends = (edges.select(F.col("hub").alias("vertex"), F.lit(1).alias("leaving"), F.lit(0).alias("arriving"))
+            .unionByName(edges.select(F.col("node").alias("vertex"), F.lit(0).alias("leaving"), F.lit(1).alias("arriving")))
+            .groupBy("vertex").agg(F.sum("leaving").alias("leaving"), F.max("arriving").alias("arriving")))
+    return not ends.agg(F.max(F.col("leaving") + F.when(F.col("leaving") > 0, F.col("arriving")).otherwise(0)) > 1).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable from every node that has an edge.
 
@@ -34,11 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
-    loops = stored(ends.where("a = b").select("a").distinct(), "loops")
+    loops = ends.where("a = b").select("a").distinct()
     current = stored(ends.where("a <> b").select(F.greatest("a", "b").alias("hub"), F.least("a", "b").alias("node"))
                      .distinct(), "edges")
-    seen = None
-    while True:
+    while not _settled(current):
         both = current.unionByName(current.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
         large = (_to_smallest(both).where("node > hub")
                  .select(F.col("node").alias("hub"), F.col("low").alias("node")).distinct())
@@ -46,10 +54,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (low.where("node <> low").select(F.col("node").alias("hub"), F.col("low").alias("node"))
                  .unionByName(low.select("hub", F.col("low").alias("node"))).distinct())
         current = stored(small, "edges")
-        state = current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hub, node))")).first()
-        if state == seen:
-            break
-        seen = state
     joined = current.select(F.col("hub").alias("node"), F.col("node").alias("component"))
     roots = joined.select(F.col("component").alias("node"), "component")
     alone = loops.select(F.col("a").alias("node"), F.col("a").alias("component"))
