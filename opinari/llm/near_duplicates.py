@@ -193,7 +193,7 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
     """
     members = _buckets(representatives)
     involved = members.select("doc_id").distinct()
-    sets = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(docs.join(involved, "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary"), "sets")
     members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
     possible = (100 * F.least("common", "lead_common") >= SIMILARITY_PERCENT * (
@@ -258,9 +258,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(signatures.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
                      .agg(F.min("doc_id").alias("representative")), "classes")
     full = signatures.where("n_shingles > 0").join(classes, ["n_shingles", "set_a", "set_b"])
-    full = stored(full.select("doc_id", "n_shingles", "representative"), "members")
-    representatives = signatures.join(classes.select(F.col("representative").alias("doc_id")).distinct(),
-                                      "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    representatives = signatures.join(classes.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi")
+    if signatures.groupBy("doc_id").count().where("count > 1").agg(F.count(F.lit(1))).first()[0]:
+        representatives, docs = (stored(x.dropDuplicates(["doc_id"]), "single-rows") for x in (representatives, docs))
     components = _components(representatives, docs)
     grouped = full
     if components is not None:
