@@ -9,14 +9,17 @@ key is one band of each, so ``a + b`` bands serve ``a * b`` tables and only
 Keys only propose candidates. Links are confirmed on the full shingle sets:
 
 1. Documents with equal sets form a class; one representative goes on.
-2. Shingles that no other candidate has bound every similarity from above.
-   Documents with too many of them can have no link, and pairs whose bound is
-   too low need no comparison. This settles families of heavily edited copies.
+2. Shingles that no other candidate has bound every similarity from above, and
+   documents with too many of them can have no link. The other shingles of a
+   document are summed up in 512 parity bits. Two documents differ in at least
+   as many shingles as bits, so pairs whose bits differ too much are set aside
+   where buckets are joined. No link is lost by either bound, and families of
+   heavily edited copies need few comparisons.
 3. In every bucket the first members in id order are compared with the later
    members that are not yet connected to them. Members found connected need no
    comparison, so large groups of copies cost one comparison each. Buckets
-   whose members are still unconnected continue with four times as many leading
-   members, until every pair is either compared or connected.
+   whose members are still unconnected continue with more leading members,
+   until every pair is either compared or connected.
 4. Components of the confirmed links give the groups.
 """
 
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -40,6 +43,7 @@ BANDS = 12
 BAND_WIDTH = 2
 CHUNK = 32
 GROWTH = 16
+PARITY = [f"bits{i}" for i in range(8)]
 
 _seeds = np.random.default_rng(7)
 _FLIPS = _seeds.integers(0, 1 << 32, 2 * BANDS * BAND_WIDTH, dtype=np.uint32)
@@ -99,10 +103,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in textarrays.slices(batches, "text"):
         hashes, sizes = shingle_sets(batch.column("text"))
         ends = np.cumsum(sizes)
+        n_bits = 64 * len(PARITY)
+        place = np.repeat(np.arange(len(sizes)) * n_bits, sizes) + (hashes % np.uint64(n_bits)).astype(np.int64)
+        odd = (np.bincount(place, minlength=len(sizes) * n_bits) & 1).astype(np.uint8).reshape(len(sizes), n_bits)
+        parity = np.packbits(odd, axis=1, bitorder="little").view("<i8")
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes),
-             pa.array([hashes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
-            names=["doc_id", "n_shingles", "shingles"])
+             pa.array([hashes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
+             *(pa.array(np.ascontiguousarray(x)) for x in parity.T)],
+            names=["doc_id", "n_shingles", "shingles", *PARITY])
 
 
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,16 +125,32 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _profiles(sets: DataFrame) -> DataFrame:
-    """doc_id, own, common: how many shingles only this document has, and how many others may share.
+    """doc_id, own, common and parity bits of every document that may have a link.
 
-    Documents whose own shingles alone rule out every link are left out.
+    ``own`` shingles are in no other document, ``common`` ones may be. The bits
+    tell for every residue of the hash whether an odd number of common shingles has it.
     """
-    alone = (sets.mapInArrow(_single_shingles, "shingle long, doc_id long").groupBy("shingle")
-             .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
-             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-    counted = sets.select("doc_id", "n_shingles").join(alone, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    bit = "shiftleft(1L, cast(shingle & 63 as int))"
+    alone = (sets.select("doc_id", "n_shingles", "shingles").mapInArrow(_single_shingles, "shingle long, doc_id long")
+             .groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("doc_id"))
+             .where("documents = 1").groupBy("doc_id")
+             .agg(F.count(F.lit(1)).alias("own"),
+                  *(F.expr(f"bit_xor(if((shiftright(shingle, 6) & 7) = {i}, {bit}, 0L))").alias(f"own_{name}")
+                    for i, name in enumerate(PARITY))))
+    counted = (sets.select("doc_id", "n_shingles", *PARITY).join(alone, "doc_id", "left")
+               .withColumn("own", F.coalesce("own", F.lit(0))))
     return (counted.where(100 * F.col("own") <= (100 - SIMILARITY_PERCENT) * F.col("n_shingles"))
-            .select("doc_id", "own", (F.col("n_shingles") - F.col("own")).alias("common")))
+            .select("doc_id", "own", (F.col("n_shingles") - F.col("own")).alias("common"),
+                    *(F.col(x).bitwiseXOR(F.coalesce(f"own_{x}", F.lit(0))).alias(x) for x in PARITY)))
+
+
+def _may_link() -> Column:
+    """Whether a member and a leader can be similar enough, by a lower bound of the shingles they do not share."""
+    unlike_bits = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"lead_{x}"))) for x in PARITY), F.lit(0))
+    own = F.col("own") + F.col("lead_own")
+    unlike = own + F.greatest(F.abs(F.col("common") - F.col("lead_common")), unlike_bits)
+    both = own + F.col("common") + F.col("lead_common")
+    return (100 + SIMILARITY_PERCENT) * unlike <= (100 - SIMILARITY_PERCENT) * both
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +184,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     chunked = stored(pairs.select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), spread).alias("chunk")),
                      "comparisons")
     wanted = chunked.unionByName(chunked.select("leader", F.col("leader").alias("doc_id"), "chunk").distinct())
-    rows = (wanted.join(sets.drop("n_shingles"), "doc_id").withColumn("follows", F.col("leader") != F.col("doc_id"))
+    rows = (wanted.join(sets.select("doc_id", "shingles"), "doc_id").withColumn("follows", F.col("leader") != F.col("doc_id"))
             .repartition("leader", "chunk").sortWithinPartitions("leader", "chunk", "follows"))
     return rows.select("leader", "doc_id", "shingles").mapInArrow(_compare, "leader long, doc_id long")
 
@@ -168,7 +193,8 @@ def _buckets(representatives: DataFrame) -> DataFrame:
     """(bucket, doc_id) for every table key that at least two documents share.
 
     A key can only be shared if both of its bands are, so bands that occur
-    once are dropped before bands are combined.
+    once are dropped before bands are combined. Of keys with the same documents
+    one is kept.
     """
     bands = representatives.select("doc_id", F.explode(F.concat(
         F.transform("left_bands", lambda x: F.struct(F.lit(0).alias("side"), x.alias("band"))),
@@ -182,7 +208,11 @@ def _buckets(representatives: DataFrame) -> DataFrame:
             .select("doc_id", "x", F.explode("ys").alias("y"))
             .select("doc_id", F.xxhash64("x", "y").alias("bucket")))
     keys = stored(keys, "table-keys")
-    repeated = stored(keys.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-keys")
+    repeated = stored(keys.groupBy("bucket")
+                      .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
+                           F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
+                      .where("size > 1").groupBy("size", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"),
+                      "shared-keys")
     return stored(keys.join(repeated, "bucket", "left_semi"), "buckets")
 
 
@@ -194,18 +224,18 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
     members = _buckets(representatives)
     involved = members.select("doc_id").distinct()
     sets = stored(docs.join(involved, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary"), "sets")
+                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
+                  "sets")
     members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
-    possible = (100 * F.least("common", "lead_common") >= SIMILARITY_PERCENT * (
-        F.greatest("common", "lead_common") + F.col("own") + F.col("lead_own")))
-    components, compared, leaders = None, None, 1
+    components, compared, done, leaders = None, None, 0, 1
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("doc_id")
         first = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-                       .select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("lead_component"),
-                               F.col("own").alias("lead_own"), F.col("common").alias("lead_common")),
+                       .where(F.col("rank") > done)
+                       .select("bucket", F.col("doc_id").alias("leader"),
+                               *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))),
                        "leaders")
-        pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(possible)
+        pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(_may_link())
                  .groupBy("leader", "doc_id").agg(F.first("lead_component").alias("lead_component"),
                                                   F.first("component").alias("component")))
         if compared is not None:
@@ -226,7 +256,7 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
                            .where((F.col("low") != F.col("high")) & (F.col("size") > leaders + 1)).select("bucket"),
                            "unsettled")
         members = stored(members.join(unsettled, "bucket", "left_semi"), "unsettled-members")
-        leaders *= GROWTH
+        done, leaders = leaders, leaders * GROWTH
     return components
 
 
