@@ -17,9 +17,10 @@ Keys only propose candidates. Links are confirmed on the full shingle sets:
    heavily edited copies need few comparisons.
 3. In every bucket the first members in id order are compared with the later
    members that are not yet connected to them. Members found connected need no
-   comparison, so large groups of copies cost one comparison each. Buckets
-   whose members are still unconnected continue with more leading members,
-   until every pair is either compared or connected.
+   comparison, so large groups of copies cost one comparison each. The first
+   members then leave their buckets, and buckets whose other members are still
+   unconnected continue with more first members at a time, until every pair is
+   compared, ruled out or connected.
 4. Components of the confirmed links give the groups.
 """
 
@@ -227,11 +228,10 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
                   .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
                   "sets")
     members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
-    components, compared, done, leaders = None, None, 0, 1
+    components, compared, leaders = None, None, 1
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("doc_id")
         first = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-                       .where(F.col("rank") > done)
                        .select("bucket", F.col("doc_id").alias("leader"),
                                *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))),
                        "leaders")
@@ -250,13 +250,13 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
                 components = stored(_merged(components, merged), "components")
                 members = (members.join(merged, "component", "left")
                            .withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+        members = members.join(first.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         unsettled = stored(members.groupBy("bucket")
-                           .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                F.count(F.lit(1)).alias("size"))
-                           .where((F.col("low") != F.col("high")) & (F.col("size") > leaders + 1)).select("bucket"),
+                           .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                           .where("low <> high").select("bucket"),
                            "unsettled")
         members = stored(members.join(unsettled, "bucket", "left_semi"), "unsettled-members")
-        done, leaders = leaders, leaders * GROWTH
+        leaders *= GROWTH
     return components
 
 
