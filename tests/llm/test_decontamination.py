@@ -43,3 +43,11 @@ def test_other_values_must_be_consistent(corpus, benchmark):
     hits = {r.doc_id: r for r in contaminated(corpus([other, wrong, QUESTION]), benchmark).collect()}
     assert set(hits) == {0, 2}
     assert not hits[0].same_values and hits[2].same_values
+
+
+def test_letter_case_does_not_matter(corpus, benchmark):
+    items = {r.item_id: r.text for r in benchmark.where("item_id < 20").collect()}
+    forms = [(i, form(text)) for i, text in items.items() for form in (str.upper, str.title, str.lower)]
+    hits = {(r.doc_id, r.item_id): r for r in contaminated(corpus([f"so it went {text}" for _, text in forms]), benchmark).collect()}
+    assert set(hits) == {(n, i) for n, (i, _) in enumerate(forms)}
+    assert all(r.same_values for r in hits.values())
