@@ -7,7 +7,7 @@ words inside a sentence) are placeholders too. All windows of eight template
 words are hashed and joined with those of all benchmark items. Candidate
 documents are then aligned with the item word by word; words may be missing,
 added or changed between matching windows. A hit needs half of the item's words
-or a long unbroken passage, and consistent slots: where the item repeats a
+(rounded down) or a long unbroken passage, and consistent slots: where the item repeats a
 value, the document repeats its own value in the same places.
 
 All steps are built-in column functions.
@@ -22,7 +22,6 @@ from ..sources.scratch import stored
 from .columns import id_and_text
 
 WINDOW_WORDS = 8
-LEAST_SHARE = 0.5
 LONG_PASSAGE = 13
 
 # Placeholders. No digit is left once numbers are replaced, so these cannot be words of a text.
@@ -119,9 +118,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     near = stored(_templates(docs.join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id", words=True),
                   "suspect-words")
     matches = near.select("doc_id", "named", F.inline(_windows("template"))).join(known, ["named", "window"])
-    share = F.size("pairs") / F.size("item_template")
-    aligned = (_passages(matches).join(items, ["item_id", "named"]).withColumn("share", share)
-               .where((F.col("share") >= LEAST_SHARE) | (F.col("longest") >= LONG_PASSAGE))
+    n_words = F.size("item_template")
+    aligned = (_passages(matches).join(items, ["item_id", "named"]).withColumn("share", F.size("pairs") / n_words)
+               .where((F.size("pairs") >= F.floor(n_words / 2)) | (F.col("longest") >= LONG_PASSAGE))
                .join(near.select("doc_id", "named", "words"), ["doc_id", "named"]))
     slots = F.filter("pairs", lambda p: F.get("item_template", p["word"]).isin(NUMBER, NAME, UNIT))
     values = F.array_distinct(F.transform(slots, lambda p: F.struct(

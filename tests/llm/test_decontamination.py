@@ -51,3 +51,21 @@ def test_letter_case_does_not_matter(corpus, benchmark):
     hits = {(r.doc_id, r.item_id): r for r in contaminated(corpus([f"so it went {text}" for _, text in forms]), benchmark).collect()}
     assert set(hits) == {(n, i) for n, (i, _) in enumerate(forms)}
     assert all(r.same_values for r in hits.values())
+
+
+def test_changed_copies_are_found(corpus, benchmark):
+    items = {r.item_id: r.text.split() for r in benchmark.where("item_id < 20").collect()}
+    forms = []
+    for i, words in items.items():
+        half = len(words) // 2
+        forms += [(i, words[:half] + ["really"] + words[half:]), (i, words[:half] + words[half + 1:]),
+                  (i, words[:half] + ["really"] + words[half + 1:]), (i, words[:half + 1])]
+    hits = {(r.doc_id, r.item_id) for r in contaminated(corpus([" ".join(words) for _, words in forms]), benchmark).collect()}
+    assert hits == {(n, i) for n, (i, _) in enumerate(forms)}
+
+
+def test_longer_names_and_other_numbers(spark, corpus):
+    item = "In the shop Anna bought 12 red pens for her class and gave Anna's friend half of them today"
+    text = item.replace("Anna", "Mary Ann").replace("12", "15")
+    hit, = contaminated(corpus([text]), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert (hit.share, hit.same_values, hit.first_word, hit.end_word) == (1.0, False, 0, len(text.split()) + 1)
