@@ -7,6 +7,7 @@ looking up the rows of all its n-grams and adding them up per text.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ BUCKETS = 1 << 16
 GRAMS = (2, 3)
 UNKNOWN = "und"
 
-_LETTER = np.array([chr(i).isalpha() for i in range(0x3000)] + [True])
+_LETTER = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +34,7 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     folded = [f" {t.lower()} " if t else "  " for t in texts]
     points = np.frombuffer("".join(folded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.where(_LETTER[np.minimum(points, 0x3000)], points, np.uint32(32)).astype(np.uint32)
+    points = np.where(_LETTER[points], points, np.uint32(32)).astype(np.uint32)
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in folded])])
     gap = points == 32
     buckets = []

@@ -95,4 +95,7 @@ def test_languages(spark):
     assert np.mean([got[i].lang_pred == lang for i, _, lang in rows[:400] if is_held_out(i)]) > 0.98
     assert [got[i].lang_pred for i in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in got.values())
+    no_letters = spark.createDataFrame([(2000, "😀🚀 😀", None), (2001, "。、「」", None), (2002, "１２３", None)], docs.schema)
+    got = language.predicted_languages(docs.unionByName(no_letters)).where("doc_id >= 2000").collect()
+    assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * 3
     assert [r.lang_pred for r in language.predicted_languages(docs.where("doc_id = 1003")).collect()] == ["und"]
