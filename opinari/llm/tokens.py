@@ -4,7 +4,8 @@ The vocabularies used here split a text at white space before anything else, so
 a text's ids are the ids of its words one after another. Words repeat far more
 often than they differ; a worker keeps the ids of words it has met and sends
 only new ones to the tokenizer. They also ignore letter case, so A-Z is folded
-before words are compared.
+before words are compared, unless a mark follows that a capital composes with
+in another way than its lower-case letter.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ class WordEncoder:
         A null text counts as empty.
         """
         text = pc.replace_substring(pc.fill_null(column.cast(pa.large_string()), ""), "\n", " ")
-        if not pc.any(pc.match_substring(text, "<|")).as_py():  # capitals matter in the names of special tokens only
+        # Capitals matter in the names of special tokens and where a combining mark follows.
+        if not pc.any(pc.match_substring_regex(text, r"<\||[A-Z]\pM")).as_py():
             text = pc.ascii_lower(text)
         split = pc.split_pattern(text, " ")
         coded = split.flatten().dictionary_encode()

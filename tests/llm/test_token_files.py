@@ -32,6 +32,13 @@ def test_word_by_word_equals_whole_text(monkeypatch, prose):
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain(t) for t in part]
 
 
+@pytest.mark.parametrize("capital", ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "J\u0323\u030c"])
+def test_capitals_with_combining_marks(capital):
+    texts = [f"In {capital}ena", "Plain TEXT"]
+    ids, bounds = tokens.WordEncoder(PATH).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain(t) for t in texts]
+
+
 def test_files_hold_all_documents_in_order(spark, corpus, prose, monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_TOKENS", 200)
     texts = ODD + [" ".join(prose(random.Random(n).randint(0, 90))) for n in range(200)]
