@@ -119,7 +119,8 @@ def rank_movers(raw: DataFrame) -> DataFrame:
                   F.max(F.when(F.col("snapshot_date") == F.col("d1"), F.col("sales_rank"))).alias("rank_d1"))
              .where(F.col("rank_d0").isNotNull() & F.col("rank_d1").isNotNull())
              .withColumn("improvement", F.col("rank_d0") - F.col("rank_d1")))
-    return dense_position(pairs, [F.col("improvement").desc(), F.col("asin").asc()], "position")
+    placed = dense_position(pairs, [F.col("improvement").desc(), F.col("asin").asc()], "position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 def redeliveries(raw: DataFrame) -> DataFrame:

@@ -25,4 +25,4 @@ def dense_position(df: DataFrame, order: list, name: str = "position") -> DataFr
     offsets = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     return (rows.withColumn("_part", part).join(offsets, "_part")
-            .withColumn(name, (F.col("_offset") + row + 1).cast("int")).drop("_part", "_place", "_offset"))
+            .withColumn(name, F.col("_offset") + row + 1).drop("_part", "_place", "_offset"))
