@@ -3,8 +3,8 @@
 Similarity is the Jaccard index of the sets of five-word shingles. A document
 gets two collections of short minhash bands, ``LEFT`` and ``RIGHT``; a table
 key is one band of each, so ``a + b`` bands serve ``a * b`` tables and only
-``2 * (a + b)`` minhashes are computed where independent tables would need
-``4 * a * b``. At similarity 0.75 a pair shares no key with probability 1e-4.
+``3 * (a + b)`` minhashes are computed where independent tables would need
+``6 * a * b``. At similarity 0.75 a pair shares no key with probability 3e-4.
 
 Keys only propose candidates. Links are confirmed on the full shingle sets:
 
@@ -17,10 +17,12 @@ Keys only propose candidates. Links are confirmed on the full shingle sets:
    heavily edited copies need few comparisons.
 3. In every bucket the first members in id order are compared with the later
    members that are not yet connected to them. Members found connected need no
-   comparison, so large groups of copies cost one comparison each. The first
-   members then leave their buckets, and buckets whose other members are still
-   unconnected continue with more first members at a time, until every pair is
-   compared, ruled out or connected.
+   comparison, so large groups of copies cost one comparison each. One table
+   for every left band comes first and connects nearly all copies; of all
+   tables together only buckets that still hold two components are written.
+   The first members then leave their buckets, and buckets whose other members
+   are still unconnected continue with more first members at a time, until
+   every pair is compared, ruled out or connected.
 4. Components of the confirmed links give the groups.
 """
 
@@ -34,14 +36,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..sources.scratch import stored
+from ..sources.scratch import stored, temporary_tables
 from . import textarrays
 from .columns import id_and_text
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-BANDS = 12
-BAND_WIDTH = 2
+BANDS = 16
+BAND_WIDTH = 3
 CHUNK = 32
 GROWTH = 16
 PARITY = [f"bits{i}" for i in range(8)]
@@ -190,31 +192,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.select("leader", "doc_id", "shingles").mapInArrow(_compare, "leader long, doc_id long")
 
 
-def _buckets(representatives: DataFrame) -> DataFrame:
-    """(bucket, doc_id) for every table key that at least two documents share.
+def _banded(representatives: DataFrame) -> DataFrame:
+    """doc_id with its left and right bands that other documents have too, as (place, band).
 
-    A key can only be shared if both of its bands are, so bands that occur
-    once are dropped before bands are combined. Of keys with the same documents
-    one is kept.
+    A table key can only be shared if both of its bands are, so other bands and
+    documents with shared bands on one side only are left out.
     """
-    bands = representatives.select("doc_id", F.explode(F.concat(
-        F.transform("left_bands", lambda x: F.struct(F.lit(0).alias("side"), x.alias("band"))),
-        F.transform("right_bands", lambda x: F.struct(F.lit(1).alias("side"), x.alias("band"))))).alias("b"))
-    bands = bands.select("doc_id", "b.side", "b.band")
+    place = lambda side: F.transform(F.col(side), lambda x, i: F.struct(F.lit(side).alias("side"), i.alias("place"), x.alias("band")))
+    bands = representatives.select("doc_id", F.explode(F.concat(place("left_bands"), place("right_bands"))).alias("b"))
+    bands = bands.select("doc_id", "b.side", "b.place", "b.band")
     shared = stored(bands.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
-    keys = (bands.join(shared, "band", "left_semi").groupBy("doc_id")
-            .agg(F.collect_list(F.when(F.col("side") == 0, F.col("band"))).alias("xs"),
-                 F.collect_list(F.when(F.col("side") == 1, F.col("band"))).alias("ys"))
-            .select("doc_id", "ys", F.explode("xs").alias("x"))
-            .select("doc_id", "x", F.explode("ys").alias("y"))
-            .select("doc_id", F.xxhash64("x", "y").alias("bucket")))
-    keys = stored(keys, "table-keys")
-    repeated = stored(keys.groupBy("bucket")
-                      .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
-                           F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
-                      .where("size > 1").groupBy("size", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"),
-                      "shared-keys")
-    return stored(keys.join(repeated, "bucket", "left_semi"), "buckets")
+    of_side = lambda side: F.collect_list(F.when(F.col("side") == side, F.struct("place", "band"))).alias(side)
+    return (bands.join(shared, "band", "left_semi").groupBy("doc_id").agg(of_side("left_bands"), of_side("right_bands"))
+            .where((F.size("left_bands") > 0) & (F.size("right_bands") > 0)))
+
+
+def _buckets(banded: DataFrame, all_tables: bool) -> DataFrame:
+    """(bucket, doc_id, component, profile) for every table key with documents of two components or more.
+
+    Without ``all_tables`` only the keys made of bands in the same place are
+    taken, one for every left band. Of keys with the same documents one is kept.
+    """
+    rights = F.col("right_bands") if all_tables else F.expr("filter(right_bands, y -> y.place = x.place)")
+    keys = (banded.withColumn("x", F.explode("left_bands")).withColumn("y", F.explode(rights))
+            .withColumn("bucket", F.xxhash64("x.band", "y.band")).drop("left_bands", "right_bands", "x", "y"))
+    open_keys = stored(keys.groupBy("bucket")
+                       .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+                            F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
+                       .where("low <> high").groupBy("size", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"),
+                       "open-keys")
+    return stored(keys.join(open_keys, "bucket", "left_semi"), "buckets")
+
+
+def _leaders(members: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` documents of every bucket in id order, with their profiles."""
+    order = Window.partitionBy("bucket").orderBy("doc_id")
+    return stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+                  .select("bucket", F.col("doc_id").alias("leader"),
+                          *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))),
+                  "leaders")
 
 
 def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None:
@@ -222,25 +238,25 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
 
     Each round joins only the components that its new links touch.
     """
-    members = _buckets(representatives)
-    involved = members.select("doc_id").distinct()
-    sets = stored(docs.join(involved, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
-                  "sets")
-    members = members.join(stored(_profiles(sets), "profiles"), "doc_id").withColumn("component", F.col("doc_id"))
-    components, compared, leaders = None, None, 1
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("doc_id")
-        first = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-                       .select("bucket", F.col("doc_id").alias("leader"),
-                               *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))),
-                       "leaders")
+    spark = docs.sparkSession
+    banded = stored(_banded(representatives), "banded")
+    with temporary_tables(spark) as keep:
+        sets = stored(docs.join(banded.select("doc_id"), "doc_id", "left_semi")
+                      .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
+                      "sets")
+        profiles = keep(_profiles(sets), "profiles")
+        sets = keep(sets.join(profiles, "doc_id", "left_semi").select("doc_id", "shingles"), "linkable-sets")
+    banded = stored(banded.join(profiles, "doc_id").withColumn("component", F.col("doc_id")), "linkable")
+    components, compared, leaders, families = None, None, 1, True
+    members = _buckets(banded, all_tables=False)
+    while families or not members.isEmpty():
+        first = _leaders(members, leaders)
         pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(_may_link())
                  .groupBy("leader", "doc_id").agg(F.first("lead_component").alias("lead_component"),
                                                   F.first("component").alias("component")))
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "doc_id"], "left_anti")
-        pairs = stored(pairs, "pairs")
+        pairs, merged = stored(pairs, "pairs"), None
         if not pairs.isEmpty():
             compared = pairs if compared is None else compared.unionByName(pairs)
             found = _confirmed(pairs.select("leader", "doc_id"), sets).join(pairs, ["leader", "doc_id"])
@@ -248,8 +264,10 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
             if not found.isEmpty():
                 merged = stored(connected_components(found), "merged").toDF("component", "joined")
                 components = stored(_merged(components, merged), "components")
-                members = (members.join(merged, "component", "left")
-                           .withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+        if families:
+            members, families = _buckets(_renamed(banded, merged), all_tables=True), False
+            continue
+        members = _renamed(members, merged)
         members = members.join(first.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         unsettled = stored(members.groupBy("bucket")
                            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -260,6 +278,13 @@ def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None
     return components
 
 
+def _renamed(rows: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """``rows`` with the components that ``merged`` joined under their new names."""
+    if merged is None:
+        return rows
+    return rows.join(merged, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+
+
 def _merged(components: DataFrame | None, merged: DataFrame) -> DataFrame:
     """doc_id, component after the components of ``merged`` joined into larger ones.
 
@@ -269,8 +294,7 @@ def _merged(components: DataFrame | None, merged: DataFrame) -> DataFrame:
     new = merged.select(F.col("component").alias("doc_id"), F.col("joined").alias("component"))
     if components is None:
         return new
-    moved = (components.join(merged, "component", "left")
-             .select("doc_id", F.coalesce("joined", "component").alias("component")))
+    moved = _renamed(components, merged).select("doc_id", "component")
     return moved.unionByName(new.join(components, "doc_id", "left_anti"))
 
 
@@ -283,7 +307,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     than five words is one shingle. Every row of a repeated id gets a result
     row, and the id counts as one document. An empty table gives an empty result.
     """
-    docs = id_and_text(docs)
+    with temporary_tables(docs.sparkSession) as keep:
+        return keep(_groups(id_and_text(docs)), "near-duplicate-groups")
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     signatures = stored(docs.mapInArrow(_signatures, _SIGNATURE_DDL), "signatures")
     classes = stored(signatures.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
                      .agg(F.min("doc_id").alias("representative")), "classes")
@@ -307,7 +335,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay. Of rows that repeat an id, one stays.
     """
-    groups = stored(near_duplicate_groups(docs), "groups")
+    groups = near_duplicate_groups(docs)
     dropped = groups.where("not kept").select(F.col("doc_id").alias("_other")).distinct()
     left = docs.join(dropped, docs["doc_id"] == dropped["_other"], "left_anti")
     repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1")
