@@ -4,7 +4,7 @@ Similarity is the Jaccard index of the sets of five-word shingles. A document
 gets two collections of short minhash bands, ``LEFT`` and ``RIGHT``; a table
 key is one band of each, so ``a + b`` bands serve ``a * b`` tables and only
 ``3 * (a + b)`` minhashes are computed where independent tables would need
-``6 * a * b``. At similarity 0.75 a pair shares no key with probability 3e-4.
+``6 * a * b``. At similarity 0.75 a pair shares no key with probability 0.003.
 
 Keys only propose candidates. Links are confirmed on the full shingle sets:
 
@@ -15,14 +15,11 @@ Keys only propose candidates. Links are confirmed on the full shingle sets:
    as many shingles as bits, so pairs whose bits differ too much are set aside
    where buckets are joined. No link is lost by either bound, and families of
    heavily edited copies need few comparisons.
-3. In every bucket the first members in id order are compared with the later
-   members that are not yet connected to them. Members found connected need no
-   comparison, so large groups of copies cost one comparison each. One table
-   for every left band comes first and connects nearly all copies; of all
-   tables together only buckets that still hold two components are written.
-   The first members then leave their buckets, and buckets whose other members
-   are still unconnected continue with more first members at a time, until
-   every pair is compared, ruled out or connected.
+3. One table for every left band comes first. In each of its buckets the
+   smallest document is compared with the others, which connects nearly all
+   copies at one comparison each. Of all tables together, only buckets that
+   still hold two components are written, and only members of different
+   components are compared.
 4. Components of the confirmed links give the groups.
 """
 
@@ -32,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -42,10 +39,9 @@ from .columns import id_and_text
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-BANDS = 16
+BANDS = 12
 BAND_WIDTH = 3
 CHUNK = 32
-GROWTH = 16
 PARITY = [f"bits{i}" for i in range(8)]
 
 _seeds = np.random.default_rng(7)
@@ -224,57 +220,57 @@ def _buckets(banded: DataFrame, all_tables: bool) -> DataFrame:
     return stored(keys.join(open_keys, "bucket", "left_semi"), "buckets")
 
 
-def _leaders(members: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` documents of every bucket in id order, with their profiles."""
-    order = Window.partitionBy("bucket").orderBy("doc_id")
-    return stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-                  .select("bucket", F.col("doc_id").alias("leader"),
-                          *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))),
-                  "leaders")
+def _lead() -> list[Column]:
+    """A member's columns under the names they have as the first document of a pair."""
+    return [F.col("doc_id").alias("leader"), *(F.col(x).alias(f"lead_{x}") for x in ("component", "own", "common", *PARITY))]
 
 
-def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """doc_id, component for every representative with a confirmed link; None without links.
+def _with_smallest(members: DataFrame) -> DataFrame:
+    """(leader, doc_id, components) for every member that may link with the smallest document of a bucket."""
+    first = stored(members.groupBy("bucket").agg(F.min_by(F.struct(*_lead()), "doc_id").alias("lead")).select("bucket", "lead.*"),
+                   "leaders")
+    return members.join(first, "bucket").where("doc_id > leader").where(_may_link())
+
+
+def _across_components(members: DataFrame) -> DataFrame:
+    """(leader, doc_id, components) for all members of a bucket that may link and lie in different components.
 
-    Each round joins only the components that its new links touch.
+    Most members of a large bucket lie in its main component. Only the others
+    are held against all members, so a large group of copies is not compared
+    with itself.
     """
-    spark = docs.sparkSession
+    sizes = stored(members.groupBy("bucket", "component").count(), "shares")
+    main = stored(sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main")), "main")
+    others = stored(members.join(main, "bucket").where("component <> main").select("bucket", "main", *_lead()), "others")
+    return (members.join(others, "bucket").where("component <> lead_component")
+            .where("component = main or doc_id > leader").where(_may_link()))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """component, joined: the new name of every component that a confirmed pair joins to another; None without one."""
+    pairs = stored(pairs.groupBy("leader", "doc_id").agg(F.first("lead_component").alias("lead_component"),
+                                                         F.first("component").alias("component")), "pairs")
+    found = _confirmed(pairs.select("leader", "doc_id"), sets).join(pairs, ["leader", "doc_id"])
+    found = stored(found.select("lead_component", "component"), "links")
+    return None if found.isEmpty() else stored(connected_components(found), "merged").toDF("component", "joined")
+
+
+def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None:
+    """doc_id, component for every representative with a confirmed link; None without links."""
     banded = stored(_banded(representatives), "banded")
-    with temporary_tables(spark) as keep:
-        sets = stored(docs.join(banded.select("doc_id"), "doc_id", "left_semi")
+    with temporary_tables(docs.sparkSession) as keep:
+        sets = stored(docs.join(stored(banded.select("doc_id"), "banded-ids"), "doc_id", "left_semi")
                       .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
                       "sets")
         profiles = keep(_profiles(sets), "profiles")
         sets = keep(sets.join(profiles, "doc_id", "left_semi").select("doc_id", "shingles"), "linkable-sets")
     banded = stored(banded.join(profiles, "doc_id").withColumn("component", F.col("doc_id")), "linkable")
-    components, compared, leaders, families = None, None, 1, True
-    members = _buckets(banded, all_tables=False)
-    while families or not members.isEmpty():
-        first = _leaders(members, leaders)
-        pairs = (members.join(first, "bucket").where("doc_id > leader and component <> lead_component").where(_may_link())
-                 .groupBy("leader", "doc_id").agg(F.first("lead_component").alias("lead_component"),
-                                                  F.first("component").alias("component")))
-        if compared is not None:
-            pairs = pairs.join(compared, ["leader", "doc_id"], "left_anti")
-        pairs, merged = stored(pairs, "pairs"), None
-        if not pairs.isEmpty():
-            compared = pairs if compared is None else compared.unionByName(pairs)
-            found = _confirmed(pairs.select("leader", "doc_id"), sets).join(pairs, ["leader", "doc_id"])
-            found = stored(found.select("lead_component", "component"), "links")
-            if not found.isEmpty():
-                merged = stored(connected_components(found), "merged").toDF("component", "joined")
-                components = stored(_merged(components, merged), "components")
-        if families:
-            members, families = _buckets(_renamed(banded, merged), all_tables=True), False
-            continue
-        members = _renamed(members, merged)
-        members = members.join(first.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        unsettled = stored(members.groupBy("bucket")
-                           .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                           .where("low <> high").select("bucket"),
-                           "unsettled")
-        members = stored(members.join(unsettled, "bucket", "left_semi"), "unsettled-members")
-        leaders *= GROWTH
+    families = _linked(_with_smallest(_buckets(banded, all_tables=False)), sets)
+    rest = _linked(_across_components(_buckets(_renamed(banded, families), all_tables=True)), sets)
+    components = None
+    for merged in (families, rest):
+        if merged is not None:
+            components = stored(_merged(components, merged), "components")
     return components
 
 
