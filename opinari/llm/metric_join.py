@@ -18,7 +18,8 @@ No link is lost on the way:
    limits farther from that pivot than from its own, and so it is copied there.
    Cells are split again while that makes them smaller.
 6. In the last cells, documents of different components are joined, unless
-   their sizes and unshared shingles rule a link out.
+   their sizes, the shingles that only they have, or 512 parity bits of their
+   sets rule a link out.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ REACH = 1 - SIMILARITY_PERCENT / 100
 PIVOTS = 4
 SMALL_REGION = 64
 CHUNK = 32
+PARITY = [f"bits{i}" for i in range(8)]
 _FEW = np.uint64(1 << 62)  # a quarter of all hashes lie below
 
 
@@ -54,8 +56,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, two sums that equal sets share, and the shingles below the sampling limit."""
     for batch in textarrays.slices(batches, "text"):
         hashes, sizes = shingle_sets(batch.column("text"), SHINGLE_WORDS)
-        ends = np.cumsum(sizes)
-        total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x, dtype=x.dtype)])[np.concatenate([[0], ends])].astype(x.dtype))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        total = lambda x: np.diff(np.cumsum(np.append(np.zeros(1, x.dtype), x), dtype=x.dtype)[ends])
         few = hashes < _FEW
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(total(textarrays.mix(hashes + np.uint64(1))).view(np.int64)),
@@ -67,8 +69,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in textarrays.slices(batches, "text"):
         hashes, sizes = shingle_sets(batch.column("text"), SHINGLE_WORDS)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), _lists(hashes, sizes)],
-                                         names=["doc_id", "n_shingles", "shingles"])
+        bits = textarrays.parity_bits(hashes, sizes, len(PARITY))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), _lists(hashes, sizes),
+                                          *(pa.array(np.ascontiguousarray(x)) for x in bits.T)],
+                                         names=["doc_id", "n_shingles", "shingles", *PARITY])
 
 
 def _candidates(representatives: DataFrame) -> DataFrame:
@@ -106,15 +110,16 @@ def _regions(sets: DataFrame) -> DataFrame:
 
 
 def _may_link() -> Column:
-    """Whether sizes and unshared shingles of a document and a pivot allow a link."""
+    """Whether two lower bounds of the shingles that a document and a pivot do not share allow a link."""
     own = F.col("own") + F.col("pivot_own")
-    unlike = own + F.abs(F.col("n_shingles") - F.col("own") - F.col("pivot_size") + F.col("pivot_own"))
+    unlike = F.greatest(own + F.abs(F.col("n_shingles") - F.col("own") - F.col("pivot_size") + F.col("pivot_own")),
+                        sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"pivot_{x}"))) for x in PARITY), F.lit(0)))
     return (100 + SIMILARITY_PERCENT) * unlike <= (100 - SIMILARITY_PERCENT) * (F.col("n_shingles") + F.col("pivot_size"))
 
 
 def _pivot() -> list[Column]:
     return [F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("own").alias("pivot_own"),
-            F.col("component").alias("pivot_component")]
+            F.col("component").alias("pivot_component"), *(F.col(x).alias(f"pivot_{x}") for x in PARITY)]
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,16 +188,18 @@ def _split(large: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _links(sets: DataFrame) -> DataFrame:
     """(pivot, doc_id) for enough links between candidates to connect every component."""
-    members = _distinct_regions(_regions(sets))
+    parity = stored(sets.select("doc_id", *PARITY), "parity")
+    members = _distinct_regions(_regions(sets)).join(parity, "doc_id")
     first = stored(members.groupBy("region").agg(F.min_by(F.struct(*_pivot()), "doc_id").alias("p")).select("region", "p.*"), "pivots")
     found = _distances(members.join(first, "region").where("doc_id <> pivot").where(_may_link()), sets)
     links = found.where("linked").select("pivot", "doc_id")
-    members = _distinct_regions(_connected(members, links)).withColumn("split", F.lit(True))
+    members = _distinct_regions(_connected(members.drop(*PARITY), links)).withColumn("split", F.lit(True))
     while not (large := members.where((F.col("size") > SMALL_REGION) & F.col("split"))).isEmpty():
         cells, distances = _split(large, sets)
         links = links.unionByName(distances.where("linked").select("pivot", "doc_id"))
         rest = members.where((F.col("size") <= SMALL_REGION) | ~F.col("split")).drop("size")
         members = _distinct_regions(_connected(rest.unionByName(cells), links))
+    members = members.join(parity, "doc_id")
     shares = stored(members.groupBy("region", "component").count(), "shares")
     main = stored(shares.groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("main")), "main")
     others = stored(members.join(main, "region").where("component <> main").select("region", "main", *_pivot()), "others")
@@ -224,7 +231,7 @@ def _groups(docs: DataFrame) -> DataFrame:
     first = sketches.join(classes.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi")
     candidates = stored(_candidates(first), "candidates")
     sets = stored(docs.join(candidates, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles array<long>"), "sets")
+                  .mapInArrow(_sets, "doc_id long, n_shingles long, shingles array<long>, " + ", ".join(f"{x} long" for x in PARITY)), "sets")
     groups = stored(connected_components(_links(sets)), "groups").toDF("representative", "component")
     return (sketches.select("doc_id", *same).join(classes, same, "left").join(groups, "representative", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "representative", "doc_id").alias("component_id")))

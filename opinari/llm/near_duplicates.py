@@ -102,10 +102,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in textarrays.slices(batches, "text"):
         hashes, sizes = shingle_sets(batch.column("text"))
         ends = np.cumsum(sizes)
-        n_bits = 64 * len(PARITY)
-        place = np.repeat(np.arange(len(sizes)) * n_bits, sizes) + (hashes % np.uint64(n_bits)).astype(np.int64)
-        odd = (np.bincount(place, minlength=len(sizes) * n_bits) & 1).astype(np.uint8).reshape(len(sizes), n_bits)
-        parity = np.packbits(odd, axis=1, bitorder="little").view("<i8")
+        parity = textarrays.parity_bits(hashes, sizes, len(PARITY))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes),
              pa.array([hashes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..sources.scratch import new_folder
 from ..sources.tables import read_table
-from . import (decontamination, fingerprints, language, near_duplicates, packing, quality, repeats, secrets, token_files,
-               toxicity)
+from . import (decontamination, fingerprints, importance, language, metric_join, near_duplicates, packing, quality, repeats,
+               secrets, token_files, toxicity, vector_codes)
 from .training import held_out
 
 
@@ -92,3 +92,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = fingerprints.half_edited(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark texts: doc_id, n_features, weight, score, rank."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85% common four-word runs: doc_id, n_shingles, component_id."""
+    return metric_join.jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One byte per part of every embedding: vec_id, code, error, label_error, codebooks_sha256."""
+    return vector_codes.codes_with_errors(read_table(spark, data_dir, "embeddings"))

@@ -63,6 +63,17 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[begin]) * inverses[begin] + (end - begin).astype(np.uint64))
 
 
+def parity_bits(hashes: np.ndarray, sizes: np.ndarray, n_longs: int) -> np.ndarray:
+    """One row of 64-bit integers per set: whether an odd number of its hashes has each residue.
+
+    Two sets differ in at least as many hashes as their rows differ in bits.
+    """
+    n_bits = 64 * n_longs
+    place = np.repeat(np.arange(len(sizes)) * n_bits, sizes) + (hashes % np.uint64(n_bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(sizes) * n_bits) & 1).astype(np.uint8).reshape(len(sizes), n_bits)
+    return np.packbits(odd, axis=1, bitorder="little").view("<i8")
+
+
 @dataclass
 class Words:
     """The words of several documents in reading order.
