@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tf
+from ..sources.scratch import stored
+from .ranking import dense_position
 
 GROUP = ["brand", "product_name", "category"]
 
@@ -25,11 +29,20 @@ def product_risk(rows: DataFrame, share_name: str = "negative_mixed_share",
 def risk_thresholds(risk: DataFrame, high: float = 0.75, medium: float = 0.40) -> DataFrame:
     """Exact linear-interpolation quantiles of risk_score, one row (q_high, q_medium).
 
-    ``percentile`` is exact; its buffer holds one count per distinct score, so
-    the aggregate is bounded by the number of products, not of reviews.
+    Scores are numbered in order over range-partitioned tasks, and only the two
+    scores next to each quantile's place are looked up, so no task holds them all.
     """
-    return risk.agg(F.percentile("risk_score", F.lit(high)).alias("q_high"),
-                    F.percentile("risk_score", F.lit(medium)).alias("q_medium"))
+    placed = dense_position(risk.select("risk_score").where("risk_score is not null"), [F.col("risk_score")], "_rank")
+    n = placed.count()
+
+    def quantile(p: float) -> Column:
+        place = p * (n - 1)
+        low, high_place = math.floor(place), math.ceil(place)
+        at = lambda i: F.max(F.when(F.col("_rank") == i + 1, F.col("risk_score")))
+        return at(low) if low == high_place else (high_place - place) * at(low) + (place - low) * at(high_place)
+
+    wanted = {f(p * (n - 1)) + 1 for p in (high, medium) for f in (math.floor, math.ceil)}
+    return placed.where(F.col("_rank").isin(*wanted)).agg(quantile(high).alias("q_high"), quantile(medium).alias("q_medium"))
 
 
 def product_risk_priority(d: DataFrame, high: float = 0.75, medium: float = 0.40) -> DataFrame:
@@ -38,7 +51,7 @@ def product_risk_priority(d: DataFrame, high: float = 0.75, medium: float = 0.40
     The one-row threshold table is attached by a broadcast equi-join on a
     constant key (a scalar attach; no row pairs are formed).
     """
-    risk = product_risk(d)
+    risk = stored(product_risk(d), "product-risk")
     th = F.broadcast(risk_thresholds(risk, high, medium))
     prio = (F.when(F.col("risk_score") >= F.col("q_high"), F.lit("High"))
             .when(F.col("risk_score") >= F.col("q_medium"), F.lit("Medium"))

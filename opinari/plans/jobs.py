@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import graph, ingest, market, mining, prep, retrieval, reviews, risk, summary
+from ..operators import copies, graph, ingest, market, market_reviews, mining, prep, retrieval, reviews, risk, summary
 from ..session import shared_dir, table_path
 from ..sources import sinks
 from ..sources.csv_files import read_market_csv, read_review_csv
+from ..sources.deliveries import delivery_id
 from ..sources.scratch import stored
 from ..sources.tables import read_dump, read_market, read_review_feed, read_table
 
@@ -248,6 +249,14 @@ def market_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_alerts(market.collapse(read_market(spark, data_dir)))
 
 
+def brand_review_traction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_reviews.brand_traction(read_market(spark, data_dir))
+
+
+def complaint_rank_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_reviews.complaint_rank_lead(filtered_reviews(spark, data_dir), read_market(spark, data_dir))
+
+
 def product_risk_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.risk_vs_market(product_risk_priority(spark, data_dir), market_monitor(spark, data_dir))
 
@@ -308,12 +317,12 @@ def answer_questions(spark: SparkSession, data_dir: str, table_dir: str | None =
 
     The table is partitioned by batch name with dynamic overwrite, so running a
     batch again replaces its rows instead of adding copies, and other batches
-    stay. Unless named, a batch is known by its input folder.
+    stay. Unless named, a batch is known by the files of its questions.
     """
-    batch = batch or _input_tag(data_dir)
+    batch = batch or delivery_id(read_table(spark, data_dir, "questions"))
     d, cls, docs, top, hits = _hits(spark, data_dir)
     n = d.agg(F.count(F.lit(1)).alias("_n"))
-    out = retrieval.answers(cls, docs, top, hits, n)
+    out = retrieval.answers(cls, docs, top, hits, n, batch)
     target = table_dir or _own_path(spark, "ai_insights", data_dir)
     sinks.claim_output(spark, target)
     (out.withColumn("batch", F.lit(batch)).write.mode("overwrite")
@@ -334,11 +343,12 @@ def review_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
     """Merge the review feed into product_reviews: one row per review_id, newest delivery wins.
 
     A batch replaces only an earlier write of itself. Unless named, it is known
-    by its input folder.
+    by the files of the feed, so a new delivery into the same folder adds to the
+    table and reading the same files again changes nothing.
     """
     target = table_dir or _own_path(spark, "product_reviews", data_dir)
     rows = clean_reviews(spark, data_dir).select(*UPSERT_COLUMNS)
-    sinks.append_batch(rows, target, batch_id or _input_tag(data_dir))
+    sinks.append_batch(rows, target, batch_id or delivery_id(read_review_feed(spark, data_dir)))
     return sinks.current_versions(spark, target, "review_id", ["received_at"]).select(
         *UPSERT_COLUMNS, "created_at")
 
@@ -488,5 +498,12 @@ def sales_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators import models
-    return models.near_duplicates(review_upsert(spark, data_dir))
+    return copies.near_duplicate_pairs(review_upsert(spark, data_dir))
+
+
+def near_duplicate_review_groups(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Groups of near-duplicate reviews; a report with one row per group is written beside the tables."""
+    rows = stored(review_upsert(spark, data_dir).select("review_id", "product_name", "review_text"), "reviews")
+    groups = copies.near_duplicate_groups(rows)
+    sinks.write_parquet(copies.group_report(groups, rows), report_path or _own_path(spark, "copied_review_report", data_dir))
+    return groups

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from opinari.operators import mining, reviews
+from opinari.operators import mining, reviews, risk
 from opinari.operators.ranking import dense_position
 from opinari.plans import jobs
 from opinari.sources.tables import read_dump
@@ -23,13 +23,35 @@ def test_two_feeds_merge_into_the_whole(spark, small_dir, tmp_path):
     assert keys(merged) == keys(whole)
 
 
+def test_deliveries_into_one_folder_add_up(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/review_feed.parquet")
+    folder, table = f"{tmp_path}/inbox", f"{tmp_path}/merged"
+    for k in (0, 1):  # the second delivery replaces the files of the first one
+        feed.where(F.pmod(F.xxhash64("review_text"), F.lit(2)) == k).write.mode("overwrite").parquet(f"{folder}/review_feed.parquet")
+        merged = jobs.review_upsert(spark, folder, table)
+    whole = jobs.review_upsert(spark, small_dir, f"{tmp_path}/whole")
+    rows = lambda df: sorted(map(str, df.drop("created_at").collect()))
+    assert rows(merged) == rows(whole)
+    versions = spark.read.parquet(f"{table}/log").count()
+    assert rows(jobs.review_upsert(spark, folder, table)) == rows(whole)
+    assert spark.read.parquet(f"{table}/log").count() == versions
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 1000])
+def test_risk_thresholds_are_exact_percentiles(spark, n):
+    scores = spark.range(n).select((F.pmod(F.xxhash64("id"), F.lit(300)) / 7).alias("risk_score"))
+    want = scores.agg(F.percentile("risk_score", 0.75), F.percentile("risk_score", 0.4)).first()
+    assert tuple(risk.risk_thresholds(scores).first()) == tuple(want)
+
+
 def test_question_batches_stay_side_by_side(spark, small_dir, tmp_path):
     questions = spark.read.parquet(f"{small_dir}/questions.parquet").orderBy("qid")
     for name, part in (("a", questions.limit(3)), ("b", questions.orderBy(F.desc("qid")).limit(2))):
         spark.read.parquet(f"{small_dir}/review_feed.parquet").limit(60).write.parquet(f"{tmp_path}/{name}/review_feed.parquet")
         part.write.parquet(f"{tmp_path}/{name}/questions.parquet")
         assert jobs.answer_questions(spark, f"{tmp_path}/{name}", f"{tmp_path}/insights").count() == part.count()
-    assert spark.read.parquet(f"{tmp_path}/insights").count() == 5
+    insights = spark.read.parquet(f"{tmp_path}/insights")
+    assert insights.count() == 5 == insights.select("insight_id").distinct().count()
 
 
 def test_positions_of_two_million_rows(spark):
