@@ -1,10 +1,9 @@
 """Third-party review dumps: map unknown headers onto the review schema and sample.
 
 The dump's header names vary between sources; each field takes the first
-candidate name present (resolved at plan time from ``df.columns``). Input
-order matters for de-duplication (the first row wins). ``read_dump`` notes the
-file and the row number in it as ``_order``; a table without that column is
-taken in the order in which Spark holds it.
+candidate name present. Input order matters for de-duplication (the first row
+wins). ``read_dump`` notes the file and the row number in it as ``_order``; a
+table without that column is taken in the order in which Spark holds it.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from ..sources.tables import clean_header, quoted
 from .ranking import dense_position
 
 DEFAULT_DATE = "2023-01-01"
+DUMP_REQUIRED_FIELDS = ["product", "rating", "text"]
 NORMALISED_COLUMNS = ["review_id", "product_name", "brand", "category", "rating", "price",
                       "review_title", "review_text", "review_date", "sentiment_label", "feature_tags"]
 
@@ -34,41 +34,50 @@ def infer_category(text: F.Column) -> F.Column:
 
 
 def normalise(raw: DataFrame) -> DataFrame:
-    """Resolve columns, fill defaults, infer category, filter, keep the first copy, label."""
+    """Resolve columns, fill defaults, infer category, filter, keep the first copy, label.
+
+    Without an id column, a review is named by the number of its row in the
+    dump, so its name does not depend on which other rows are dropped.
+    """
     df = clean_header(raw)
     cols = {field: first_existing(df, names) for field, names in tx.DUMP_COLUMN_CANDIDATES.items()}
-    missing = [f for f in ("product", "rating", "text") if cols[f] is None]
+    missing = [f for f in DUMP_REQUIRED_FIELDS if cols[f] is None]
     if missing:
         raise ValueError(f"Missing required columns {missing}. Columns found: {df.columns}")
-
     if "_order" not in df.columns:
         df = df.withColumn("_order", F.monotonically_increasing_id())
-    product = F.coalesce(quoted(cols["product"]).cast("string"), F.lit("Unknown Product"))
-    brand = (F.coalesce(quoted(cols["brand"]).cast("string"), F.lit("Unknown")) if cols["brand"]
-             else F.lit("Unknown"))
-    raw_cat = (F.coalesce(quoted(cols["category"]).cast("string"), F.lit("")) if cols["category"] else product)
-    title = F.coalesce(quoted(cols["title"]).cast("string"), F.lit("")) if cols["title"] else F.lit("")
-    date = (F.coalesce(F.date_format(tf.parse_review_date(quoted(cols["date"]).cast("string")), "yyyy-MM-dd"),
-                       F.lit(DEFAULT_DATE)) if cols["date"] else F.lit(DEFAULT_DATE))
-    out = df.select(
-        "_order",
-        (quoted(cols["id"]).cast("string") if cols["id"] else F.lit(None).cast("string")).alias("review_id"),
-        product.alias("product_name"), brand.alias("brand"),
-        infer_category(F.concat(product, F.lit(" "), raw_cat)).alias("category"),
-        tf.parse_decimal(quoted(cols["rating"]).cast("string")).alias("rating"),
-        F.lit(0.0).alias("price"), title.alias("review_title"),
-        F.coalesce(quoted(cols["text"]).cast("string"), F.lit("")).alias("review_text"),
-        date.alias("review_date"))
+    fields = df.select("_order", *((quoted(c) if c else F.lit(None)).cast("string").alias(f) for f, c in cols.items()))
+    if cols["id"] is None:
+        fields = dense_position(fields, [F.col("_order")], "_number")
+    else:
+        fields = fields.withColumn("_number", F.lit(None).cast("long"))
+    return normalise_fields(fields.withColumn("_source", F.lit("")))
+
+
+def normalise_fields(fields: DataFrame) -> DataFrame:
+    """Normalised reviews of one or more dumps whose columns were already resolved.
+
+    ``fields`` has the text columns product, brand, category, rating, title,
+    text, date and id, null where a dump lacks them; ``_source`` names the dump,
+    ``_order`` sorts its rows and ``_number`` numbers them if it has no id column. Copies
+    are looked for within each dump.
+    """
+    product = F.coalesce("product", F.lit("Unknown Product"))
+    out = fields.select(
+        "_source", "_order",
+        F.when(F.col("_number").isNull(), F.col("id")).otherwise(F.format_string("KAG%05d", F.col("_number"))).alias("review_id"),
+        product.alias("product_name"), F.coalesce("brand", F.lit("Unknown")).alias("brand"),
+        infer_category(F.concat(product, F.lit(" "), F.coalesce("category", F.lit("")))).alias("category"),
+        tf.parse_decimal(F.col("rating")).alias("rating"), F.lit(0.0).alias("price"),
+        F.coalesce("title", F.lit("")).alias("review_title"), F.coalesce("text", F.lit("")).alias("review_text"),
+        F.coalesce(F.date_format(tf.parse_review_date(F.col("date")), "yyyy-MM-dd"), F.lit(DEFAULT_DATE)).alias("review_date"))
     kept = out.where(F.col("rating").isNotNull() & (F.length("review_text") > 20))
     # First row in file order per (product_name, review_text): a grouped min_by
     # keeps partial aggregation, so a heavily copied text costs no large group.
-    other = [c for c in kept.columns if c not in ("product_name", "review_text")]
-    first = (kept.groupBy("product_name", "review_text")
-             .agg(F.min_by(F.struct(*other), F.col("_order")).alias("_r"))
+    copy = ["_source", "product_name", "review_text"]
+    other = [c for c in kept.columns if c not in copy]
+    first = (kept.groupBy(*copy).agg(F.min_by(F.struct(*other), F.col("_order")).alias("_r"))
              .select("product_name", "review_text", *[F.col(f"_r.{c}").alias(c) for c in other]))
-    if cols["id"] is None:
-        first = dense_position(first, [F.col("_order")], "_n").withColumn(
-            "review_id", F.format_string("KAG%05d", F.col("_n"))).drop("_n")
     labelled = first.withColumns({
         "sentiment_label": tf.sentiment_from_rating("rating"),
         "feature_tags": F.array(F.lit(tx.GENERAL_TAG)),

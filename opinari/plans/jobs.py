@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from ..functions import taxonomy
 from ..operators import copies, graph, ingest, market, market_reviews, mining, prep, retrieval, reviews, risk, summary
 from ..session import shared_dir, table_path
 from ..sources import sinks
-from ..sources.csv_files import read_market_csv, read_review_csv
+from ..sources.csv_files import read_dump_csv, read_market_csv, read_review_csv
 from ..sources.deliveries import delivery_id
 from ..sources.scratch import stored
 from ..sources.tables import read_dump, read_market, read_review_feed, read_table
@@ -384,6 +385,14 @@ def dump_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.normalise(read_dump(spark, data_dir)).drop("_order")
 
 
+def dump_csv_load(spark: SparkSession, csv_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load a folder of dumps in CSV form, each file by its own header, and write the normalised reviews as CSV."""
+    fields = read_dump_csv(spark, csv_dir, taxonomy.DUMP_COLUMN_CANDIDATES, prep.DUMP_REQUIRED_FIELDS)
+    norm = stored(prep.normalise_fields(fields).drop("_order"), "dump-reviews")
+    sinks.write_csv(prep.sample_for_csv(norm), out_path or _own_path(spark, "dump_reviews_csv", csv_dir))
+    return norm
+
+
 def dump_balanced_sample(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Seeded capped sample of the normalised dump, written as a CSV folder with a header."""
     out = out_path or _own_path(spark, "dump_sample_csv", data_dir)

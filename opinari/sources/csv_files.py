@@ -27,6 +27,22 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
         x, r'^[﻿"\s]+|["\s]+$', "")).alias("names"))
 
 
+def _named_values(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
+    """file, names, values of every data row under ``path``, in file order within a file."""
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
+    rows = (spark.read.schema(", ".join(f"{f} string" for f in fields))
+            .options(header=True, multiLine=True, escape='"', enforceSchema=True).csv(path)
+            .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file"),
+                    F.monotonically_increasing_id().alias("place")))
+    return rows.join(headers, "file")
+
+
+def _field(name: F.Column) -> F.Column:
+    """The value under a column name; null if the field is empty or its file has no such column."""
+    return F.nullif(F.get("values", F.array_position("names", name).cast("int") - 1), F.lit(""))
+
+
 def read_csv_folder(spark: SparkSession, path: str, required: list[str], optional: tuple[str, ...] = ()) -> DataFrame:
     """The required and optional columns of all CSV files under ``path``, as strings.
 
@@ -38,17 +54,30 @@ def read_csv_folder(spark: SparkSession, path: str, required: list[str], optiona
     bad = headers.select("file", absent.alias("absent")).where(F.size("absent") > 0).first()
     if bad:
         raise ValueError(f"Missing required columns in {bad['file']}: {bad['absent']}")
-    width = headers.agg(F.max(F.size("names"))).first()[0] or len(required)
-    fields = [f"_c{i}" for i in range(width)]
-    rows = (spark.read.schema(", ".join(f"{f} string" for f in fields))
-            .options(header=True, multiLine=True, escape='"', enforceSchema=True).csv(path)
-            .select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+    return _named_values(spark, path, headers).select(*(_field(F.lit(c)).alias(c) for c in [*required, *optional]))
+
 
-    def field(name: str) -> F.Column:
-        place = F.array_position("names", F.lit(name)).cast("int")
-        return F.nullif(F.get("values", place - 1), F.lit("")).alias(name)
+def read_dump_csv(spark: SparkSession, path: str, candidates: dict[str, list[str]], required: list[str]) -> DataFrame:
+    """Review dumps with header names of their own, one per CSV file, under common field names.
 
-    return rows.join(headers, "file").select(*map(field, [*required, *optional]))
+    Each field takes the first of its candidate names that a file has. Fails
+    and lists the columns found if a file has none for a required field.
+    ``_source`` is the file, ``_order`` the place of a row in it, and
+    ``_number`` the same counted from 1, but only for files without an id column.
+    """
+    headers = stored(_headers(spark, path), "csv-headers")
+    found = {f: F.get(F.array_intersect(F.array(*map(F.lit, names)), "names"), F.lit(0)) for f, names in candidates.items()}
+    headers = headers.select("file", "names", *(c.alias(f) for f, c in found.items()))
+    bad = headers.where(" or ".join(f"`{f}` is null" for f in required)).first()
+    if bad:
+        raise ValueError(f"Missing required columns {[f for f in required if bad[f] is None]} in {bad['file']}. Columns found: {bad['names']}")
+    # A file with line breaks in its fields is read by one task from start to end, so places are gapless.
+    rows = stored(_named_values(spark, path, headers), "csv-rows")
+    start = rows.groupBy("file").agg(F.min("place").alias("start"))
+    number = F.col("place") - F.col("start") + 1
+    return rows.join(start, "file").select(
+        F.col("file").alias("_source"), number.alias("_order"), F.when(F.col("id").isNull(), number).alias("_number"),
+        *(_field(F.col(f)).alias(f) for f in candidates))
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:

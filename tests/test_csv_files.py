@@ -3,6 +3,7 @@
 import pytest
 
 from opinari.operators import ingest
+from opinari.plans import jobs
 from opinari.sources.csv_files import read_market_csv, read_review_csv
 from opinari.sources.tables import MARKET_COLUMNS, REVIEW_REQUIRED_COLUMNS
 
@@ -48,3 +49,19 @@ def test_snapshot_dates_are_strict(spark, tmp_path):
         write(tmp_path / "two.csv", MARKET_COLUMNS, [row | {"snapshot_date": wrong}])
         with pytest.raises(Exception, match="Invalid snapshot_date"):
             read_market_csv(spark, str(tmp_path)).collect()
+
+
+def test_dumps_keep_their_own_headers_and_row_numbers(spark, tmp_path):
+    # Made-up dumps: one names its reviews, one does not; the same text in both stays twice.
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    text = "The same long text in both files"
+    (folder / "a.csv").write_text(f'﻿"id", name ,reviews.rating,Text\nL1,"Kettle, red",5,{text}\nL2,"Kettle, red",2,{text}\n', encoding="utf-8")
+    (folder / "b.csv").write_text(f'Score,Text,ProductName\nnone,"two\nlines of a dropped review",Mixer\n3,{text},\n1,short,Mixer\n2.0,{text},coffee\n')
+    rows = {r.review_id: r for r in jobs.dump_csv_load(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert set(rows) == {"L1", "KAG00002", "KAG00004"}
+    assert (rows["L1"].product_name, rows["KAG00002"].product_name, rows["KAG00004"].category) == ("Kettle, red", "Unknown Product", "Coffee Maker")
+    (folder / "c.csv").write_text("Score,Summary\n1,x\n")
+    with pytest.raises(ValueError, match=r"product.*text.*Columns found: \['Score', 'Summary'\]"):
+        jobs.dump_csv_load(spark, str(folder), str(tmp_path / "out2"))
+    assert not (tmp_path / "out2").exists()
