@@ -20,6 +20,7 @@ from .columns import id_and_text
 from .training import held_out
 
 MAX_DOCUMENTS = 20_000
+SHARES = 64
 BUCKETS = 1 << 16
 GRAMS = (2, 3)
 UNKNOWN = "und"
@@ -73,8 +74,13 @@ def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> tuple[
     have a language, taken evenly from all languages.
     """
     known = docs.where("lang is not null and doc_id is not null and text is not null").where(~held_out())
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn))
+    # Each share of a language first drops what cannot be among its first documents, so one very common
+    # language is not sorted in a single task.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    shares = Window.partitionBy("lang", "share").orderBy(*order)
+    chosen = (known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SHARES)).alias("share"))
+              .withColumn("turn", F.row_number().over(shares)).where(F.col("turn") <= max_documents)
+              .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
               .where(F.col("turn") <= max_documents).orderBy("turn", "lang").limit(max_documents).select("doc_id").distinct())
     counts = (known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
               .mapInArrow(_counts, "lang string, bucket long, n long")

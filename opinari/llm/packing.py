@@ -33,9 +33,10 @@ from .tokens import encoder
 CAPACITY = 4096
 BLOCK_ITEMS = 4096
 ISLANDS = 3
+ISLANDS_PER_TASK = 8
 EPOCHS = 2
-POPULATION = 4
-OFFSPRING = 8
+POPULATION = 10
+OFFSPRING = 60
 LOOSE_SHARE = 0.002
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -106,8 +107,9 @@ class Packing:
         return found
 
     def cross(self, one: list[list[int]], other: list[list[int]]) -> list[list[int]]:
-        full = [b for b in other if sum(self.lengths[i] for i in b) >= self.capacity * (1 - LOOSE_SHARE)]
-        injected = self.rng.sample(full, len(full) // 2)
+        """A child of ``one`` with half of the better filled half of the bins of ``other``."""
+        full = sorted(other, key=lambda b: -sum(self.lengths[i] for i in b))[:-(-len(other) // 2)]
+        injected = self.rng.sample(full, -(-len(full) // 2))
         taken = {i for b in injected for i in b}
         kept, displaced = [list(b) for b in injected], []
         for b in one:
@@ -165,7 +167,7 @@ def _packed_blocks(items: DataFrame, blocks: int, capacity: int) -> DataFrame:
     islands = (grouped.select("block", F.col("items.length").cast("array<int>").alias("lengths"))
                .withColumn("guests", F.lit(None).cast("array<array<int>>"))
                .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))))
-    islands = islands.repartition("block", "island")
+    islands = islands.repartition(-(-blocks * ISLANDS // ISLANDS_PER_TASK), "block", "island")
     for epoch in range(EPOCHS):
         islands = stored(islands.mapInArrow(_evolve(capacity, epoch), state), "islands")
         if epoch < EPOCHS - 1:
@@ -189,20 +191,23 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rest = stored(items.select("item", F.when(F.col("length").between(1, capacity), F.col("length"))
                                .otherwise(wrong).cast("int").alias("length")), "items")
     done, level, count = None, 0, rest.count()
+    most = max(1, -(-count // BLOCK_ITEMS))
     while True:
-        blocks = max(1, -(-count // BLOCK_ITEMS))
+        blocks = max(1, min(most, -(-count // BLOCK_ITEMS)))
         packed = stored(_packed_blocks(rest, blocks, capacity).withColumn("level", F.lit(level)), "packed")
         if blocks == 1:
             break
         fill = packed.groupBy("block", "number").agg(F.sum("length").alias("filled"))
-        loose = stored(fill.where(F.col("filled") < capacity * (1 - LOOSE_SHARE)).select("block", "number"), "loose")
+        loose = stored(fill.where(F.col("filled") < capacity * (1 - LOOSE_SHARE)).select("block", "number", "filled"), "loose")
         opened = stored(packed.join(loose, ["block", "number"], "left_semi").select("item", "length"), "opened")
         left = opened.count()
-        if left > count // 2:
-            break
+        if left > count // 2:  # lengths that rarely fill a bin: only the emptiest one of every block is packed again
+            loose = stored(loose.groupBy("block").agg(F.min_by("number", F.struct("filled", "number")).alias("number")), "emptiest")
+            opened = stored(packed.join(loose, ["block", "number"], "left_semi").select("item", "length"), "opened")
+            left = opened.count()
         settled = packed.join(loose, ["block", "number"], "left_anti")
         done = settled if done is None else done.unionByName(settled)
-        rest, level, count = opened, level + 1, left
+        rest, level, count, most = opened, level + 1, left, blocks // 2
     done = packed if done is None else done.unionByName(packed)
     number = (F.col("level").cast("long") * F.lit(1 << 56) + F.col("block") * F.lit(1 << 13) + F.col("number"))
     before = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)

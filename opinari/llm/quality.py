@@ -79,7 +79,6 @@ class QualityModel:
 
     weights: list[float]
     offset: float
-    cut: float
 
     def scored(self, measures: DataFrame) -> DataFrame:
         """doc_id, score from 0 to 1: how likely the document is a good one."""
@@ -98,7 +97,7 @@ def fit_quality(measures: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     y = sample["label"].to_numpy(dtype=float)
     if not len(y) or y.min() == y.max():
         share = y.mean() if len(y) else 1.0
-        return QualityModel([], float(np.log((share + 1e-6) / (1 - share + 1e-6))), 0.0)
+        return QualityModel([], float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     x = np.stack(sample["measures"].to_numpy()).astype(float)
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
     x = (x - mean) / scale
@@ -108,10 +107,7 @@ def fit_quality(measures: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     difference = np.where(first[:, None], x[good] - x[bad], x[bad] - x[good])
     w = fit_logistic(difference, first.astype(float), ridge=10.0)
     slope, offset = fit_logistic(np.stack([x @ w, np.ones(len(y))], axis=1), y, ridge=0.01)
-    odds = slope * (x @ w) + offset
-    level = (sigmoid(odds) < BAD_BELOW).mean()
-    return QualityModel((slope * w / scale).tolist(), float(offset - slope * (w * mean / scale).sum()),
-                        float(np.quantile(sigmoid(odds), level)) if level else 0.0)
+    return QualityModel((slope * w / scale).tolist(), float(offset - slope * (w * mean / scale).sum()))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -123,11 +119,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents of ``docs`` whose score reaches the cut, with all their columns.
 
-    The cut is the quantile of the labelled documents' scores below which the
-    good label is unlikely. Rows without an id cannot be scored and stay.
+    Scores are probabilities of the good label, so their mean tells how many
+    documents are bad. The cut is the score quantile at that share, over all
+    documents, but never so high that a document which is more likely good than
+    ``BAD_BELOW`` is rejected. Rows without an id cannot be scored and stay.
     """
     measures = stored(measured(docs), "measures")
-    model = fit_quality(measures, labels)
-    bad = stored(model.scored(measures).where(F.col("score") < model.cut).select(F.col("doc_id").alias("_bad"))
-                 .distinct(), "rejected")
+    scores = stored(fit_quality(measures, labels).scored(measures), "scores")
+    share = scores.agg(F.avg(1 - F.col("score"))).first()[0] or 0.0
+    quantile = scores.agg(F.percentile_approx("score", F.lit(share), F.lit(10_000))).first()[0] or 0.0
+    bad = stored(scores.where(F.col("score") < min(quantile, BAD_BELOW)).select(F.col("doc_id").alias("_bad")).distinct(), "rejected")
     return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")

@@ -145,25 +145,25 @@ def _spans(rule: Rule, place: int) -> Column:
     return F.aggregate(lengths, state, step, lambda s: s["spans"])
 
 
-def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` (columns doc_id and text among others) with an array column ``secrets``.
+def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """``docs`` (columns doc_id and text among others) with an array column ``name``, in place of one so called.
 
     Each entry has start, place (number of the rule), kind and end, ordered by
     start and rule. Null and empty texts have none. Rows without an id are not
     in the index and are searched with every rule.
     """
-    found = stored(candidates(id_and_text(docs), rules), "candidates").select(F.col("doc_id").alias("_candidate"), "kinds")
-    joined = docs.join(found, docs["doc_id"] == found["_candidate"], "left")
+    found = stored(candidates(id_and_text(docs), rules), "candidates").toDF("__candidate", "__kinds")
+    joined = docs.join(found, docs["doc_id"] == found["__candidate"], "left")
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
     arrays = []
     for place, rule in enumerate(rules):
         if required_strings(rule.pattern):
-            search = F.col("doc_id").isNull() | F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+            search = F.col("doc_id").isNull() | F.coalesce(F.array_contains("__kinds", rule.kind), F.lit(False))
         else:
             search = F.col("text").rlike(f"(?:{rule.pattern[:-1]}{{{rule.least},}})" if rule.pattern.endswith("]+")
                                          else rule.pattern)
         arrays.append(F.when(search & F.col("text").isNotNull(), _spans(rule, place)).otherwise(none))
-    return joined.withColumn("secrets", F.array_sort(F.concat(*arrays))).drop("_candidate", "kinds")
+    return joined.withColumn(name, F.array_sort(F.concat(*arrays))).drop("__candidate", "__kinds")
 
 
 def masked(docs: DataFrame) -> DataFrame:
@@ -175,9 +175,9 @@ def masked(docs: DataFrame) -> DataFrame:
         return F.when(x["start"] >= s["at"], F.struct(x["end"].alias("at"), F.concat(s["out"], gap, F.lit(MASK)).alias("out"))
                       ).otherwise(F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out")))
 
-    clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    found = with_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    clean = F.aggregate("__secrets", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
+    found = with_secrets(docs, name="__secrets").withColumn("text", F.when(F.size("__secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, size).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.size("__secrets") > 0, size).otherwise(F.col("n_chars")))
     return found.select(*docs.columns)

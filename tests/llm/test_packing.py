@@ -64,3 +64,18 @@ def test_documents(corpus, prose):
     for r in by_doc[2]:
         assert r.start == 256 * r.piece and (r.length == 256 or r.piece == len(by_doc[2]) - 1)
     assert packing.pack_documents(corpus([]), PATH).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_search_beats_best_fit(seed):
+    rng = random.Random(seed)  # lengths that best fit combines badly
+    work = packing.Packing(sorted((rng.randint(1100, 1900) for _ in range(1000)), reverse=True), 4096, rng)
+    first = work.first()
+    assert len(work.evolve(first)) <= len(first[0]) - 4
+
+
+def test_half_empty_blocks_are_packed_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_ITEMS", 30)
+    lengths = {i: 1 for i in range(100)}  # every block leaves one bin that is less than half full
+    rows = packing.pack(spark.createDataFrame(list(lengths.items()), "item long, length long"), 100).collect()
+    assert check(rows, lengths, 100) == 1
