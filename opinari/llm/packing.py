@@ -44,7 +44,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _pieces(tokenizer: str, capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textarrays.slices(batches, "text", 4 * textarrays.SLICE_BYTES):
+        for batch in textarrays.slices(batches, "text", 2 * textarrays.SLICE_BYTES):
             ids, bounds = encoder(tokenizer).encode(batch.column("text"))
             raw = memoryview(ids.astype("<u4").tobytes())
             sizes = np.diff(bounds)

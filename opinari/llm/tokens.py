@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 
 _MARK = "\x01"
 _encoders: dict[str, WordEncoder] = {}
