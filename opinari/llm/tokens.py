@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-MAX_WORDS = 700_000
+MAX_WORDS = 1_000_000
 
 _MARK = "\x01"
 _encoders: dict[str, WordEncoder] = {}
@@ -36,7 +36,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
+        self._words = pa.array([], pa.large_string())
         self._flat, self._start = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
 
     def _ids(self, text: str) -> list[int]:
@@ -44,6 +44,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words together, told apart by a mark that none of them holds."""
+        known = len(self._words)
         for at in range(0, len(words), 1000):
             some = words[at:at + 1000]
             ids = None
@@ -55,12 +56,11 @@ class WordEncoder:
             if ids is None or len(sizes) != len(some):
                 parts = [self._ids(w) for w in some]
                 ids, sizes = np.array([i for p in parts for i in p], dtype=np.uint32), np.array([len(p) for p in parts])
-            n = len(self._codes)
+            n = known + at
             self._start = _grown(self._start, n + len(some) + 1)
             self._start[n + 1:n + 1 + len(some)] = self._start[n] + np.cumsum(sizes)
             self._flat = _grown(self._flat, int(self._start[n + len(some)]))
             self._flat[self._start[n]:self._start[n + len(some)]] = ids
-            self._codes.update(zip(some, range(n, n + len(some))))
 
     def encode(self, column: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each row's followed by ``end_id``, and the rows' bounds in them.
@@ -73,11 +73,16 @@ class WordEncoder:
             text = pc.ascii_lower(text)
         split = pc.split_pattern(text, " ")
         coded = split.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
-        if len(self._codes) + len(known) > MAX_WORDS:
+        words = coded.dictionary
+        if len(self._words) + len(words) > MAX_WORDS:
             self._forget()
-        self._learn([w for w in known if w not in self._codes])
-        codes = np.fromiter(map(self._codes.__getitem__, known), dtype=np.int64, count=len(known))
+        # Words stand in one Arrow array, which takes a tenth of the memory of a Python dictionary.
+        place = pc.index_in(words, value_set=self._words)
+        new = words.filter(pc.is_null(place))
+        self._learn(new.to_pylist())
+        codes = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        codes[pc.is_null(place).to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
         codes = codes[coded.indices.to_numpy()]
         begin, size = self._start[codes], self._start[codes + 1] - self._start[codes]
         ends = np.concatenate([[0], np.cumsum(size)])
