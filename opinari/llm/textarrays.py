@@ -141,7 +141,9 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
     """Cut record batches into pieces with about ``max_bytes`` of text each.
 
     A single longer text still comes whole, so working memory follows the
-    longest document and not the number of rows in a batch.
+    longest document and not the number of rows in a batch. After each piece,
+    Arrow gives back the memory it no longer uses: Spark keeps Python workers
+    for later stages, which need it too.
     """
     for batch in batches:
         if batch.num_rows == 0:
@@ -152,5 +154,6 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
             upto = int(np.searchsorted(bounds, bounds[at] + max_bytes, side="right")) - 1
             upto = min(max(upto, at + 1), batch.num_rows)
             yield batch.slice(at, upto - at)
+            pa.default_memory_pool().release_unused()
             at = upto
 
