@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import taxonomy
-from ..operators import copies, graph, ingest, market, market_reviews, mining, prep, retrieval, reviews, risk, summary
+from ..operators import copies, facets, graph, ingest, market, market_reviews, mining, prep, retrieval, reviews, risk, summary
 from ..session import shared_dir, table_path
 from ..sources import sinks
 from ..sources.csv_files import read_dump_csv, read_market_csv, read_review_csv
@@ -99,6 +99,12 @@ def approx_review_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.approx_review_kpis(filtered_rows(spark, data_dir))
 
 
+def facet_summary(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the summary of the filtered reviews; return the figures of every filter selection, read from it alone."""
+    out = out_path or _own_path(spark, "facet_summary", data_dir)
+    return facets.selection_figures(sinks.write_parquet(facets.facet_summary(filtered_reviews(spark, data_dir)), out))
+
+
 def brand_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.brand_ratings(filtered_rows(spark, data_dir))
 
