@@ -274,13 +274,13 @@ def _question_inputs(spark: SparkSession, data_dir: str):
     """Filtered reviews, classified questions and the scored documents.
 
     The documents (one row per distinct review row) feed the candidate
-    filter, the term statistics and the summaries, so they are checkpointed
-    once to the shared folder instead of being re-derived from the feed.
+    filter, the term statistics and the summaries, so they are written once
+    to the shared folder instead of being re-derived from the feed.
     """
     shared_dir(spark)
     d = filtered_reviews(spark, data_dir)
-    docs = retrieval.documents(d).checkpoint()
-    cls = retrieval.classify(read_table(spark, data_dir, "questions"), docs).checkpoint()
+    docs = stored(retrieval.documents(d), "documents")
+    cls = stored(retrieval.classify(read_table(spark, data_dir, "questions"), docs), "questions")
     return d, cls, docs
 
 
@@ -301,8 +301,8 @@ def question_topk_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hits(spark: SparkSession, data_dir: str):
     d, cls, docs = _question_inputs(spark, data_dir)
-    top = retrieval.top_reviews(cls, docs).checkpoint()
-    return d, cls, docs, top, retrieval.hits_with_docs(top, docs).checkpoint()
+    top = retrieval.top_reviews(cls, docs)
+    return d, cls, docs, top, stored(retrieval.hits_with_docs(top, docs), "hits")
 
 
 def theme_summary_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
