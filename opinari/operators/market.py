@@ -53,12 +53,14 @@ MONITOR_COLUMNS = ["asin", "brand", "product_name", "category", "current_price",
 
 def monitor(raw: DataFrame, categories: list[str] | None = None, brands: list[str] | None = None) -> DataFrame:
     """Latest snapshot with facets and market strength, ordered by score desc then asin."""
-    m = with_changes(collapse(raw))
-    latest = latest_date_rows(m)
+    return scored(latest_date_rows(with_changes(collapse(raw))), categories, brands)
+
+
+def scored(latest: DataFrame, categories: list[str] | None = None, brands: list[str] | None = None) -> DataFrame:
+    """Market strength of the listings of one snapshot, restricted to the facets, best first."""
     cond = (F.col("category").isin(*categories) if categories is not None else F.col("category").isNotNull())
     cond = cond & (F.col("brand").isin(*brands) if brands is not None else F.col("brand").isNotNull())
-    scored = latest.where(cond).withColumn("market_strength_score", strength_score())
-    return (scored.select(*MONITOR_COLUMNS)
+    return (latest.where(cond).withColumn("market_strength_score", strength_score()).select(*MONITOR_COLUMNS)
             .orderBy(F.col("market_strength_score").desc_nulls_last(), F.col("asin")))
 
 

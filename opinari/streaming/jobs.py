@@ -10,9 +10,12 @@ and stops; without it the same job runs continuously.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import ingest, market, reviews
 from ..sources import sinks
@@ -135,54 +138,90 @@ def review_stream_pain_points(spark: SparkSession, source: str, table_dir: str,
 
 def market_stream_monitor(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                           available_now: bool = True) -> DataFrame:
-    """Newest delivery per (asin, snapshot_date) in state; the latest-snapshot table is rebuilt per batch."""
+    """The latest snapshot with market strength, kept up to date as deliveries arrive.
+
+    Streaming state holds two things per listing: its newest snapshot and the
+    review count of its first one, each as last delivered. Every batch merges
+    the listings it brings into a table of one row per listing and rewrites
+    the latest-snapshot table from it; older deliveries are never read again.
+    The merged table alternates between two folders, so a batch replayed after
+    a failure starts from the same rows.
+    """
     stream = _stream(spark, source, ["asin", "snapshot_date", "fetched_at", "fetch_id"])
-    newest = market.collapse(stream)
-    state_dir, latest_dir = f"{table_dir}/state", f"{table_dir}/latest"
+    date = F.col("snapshot_date")
+    listings = stream.groupBy("asin").agg(
+        F.max_by(F.struct(*[c for c in stream.columns if c != "asin"]), F.struct(date, "fetched_at", "fetch_id")).alias("newest"),
+        F.max_by("review_count", F.struct(date.isNull(), -F.unix_date(date), "fetched_at", "fetch_id")).alias("first_count"))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, state_dir, batch_id)
-        current = market.collapse(spark.read.parquet(f"{state_dir}/{sinks.LOG_DIR}")
-                                  .drop("created_at", "batch_id"))
-        market.monitor(current).write.mode("overwrite").parquet(latest_dir)
+    schema = listings.withColumn("_batch", F.lit(0)).schema
+    latest_dir = f"{table_dir}/latest"
 
-    _run(newest, refresh, checkpoint, "update", available_now, (table_dir,))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        before, after = f"{table_dir}/listings-{(batch_id + 1) % 2}", f"{table_dir}/listings-{batch_id % 2}"
+        rows = batch.withColumn("_batch", F.lit(batch_id))
+        if batch_id > 0:
+            rows = rows.unionByName(spark.read.schema(schema).parquet(before))
+        last = F.max_by(F.struct("newest", "first_count", "_batch"), "_batch").alias("last")
+        rows.groupBy("asin").agg(last).select("asin", "last.*").write.mode("overwrite").parquet(after)
+        current = spark.read.schema(schema).parquet(after).select("asin", "newest.*", "first_count").withColumns({
+            "price_change_30d": F.col("current_price") - F.col("list_price"),
+            "review_count_change_30d": F.col("review_count") - F.col("first_count")})
+        market.scored(market.latest_date_rows(current)).write.mode("overwrite").parquet(latest_dir)
+
+    _run(listings, refresh, checkpoint, "update", available_now, (table_dir,))
     return spark.read.parquet(latest_dir).orderBy(F.col("market_strength_score").desc_nulls_last(), "asin")
 
 
-ALERT_BUCKETS = 64
+NEVER = -(1 << 62)  # before any real fetch
+_PRICE_STATE = "day array<int>, fetched_at array<long>, fetch_id array<long>, price array<double>"
+_ALERTS = "asin string, day array<int>, previous_day array<int>, previous_price array<double>, current_price array<double>"
+
+
+def _alerts_of_listing(drop: float) -> Callable:
+    """Keep one listing's newest price per day as state; return all alerts that hold now."""
+    columns = ["day", "fetched_at", "fetch_id", "price"]
+
+    def update(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else pd.DataFrame(columns=columns)
+        rows = pd.concat([f for f in (known, *(a[columns] for a in arrived)) if len(f)])
+        rows = rows.sort_values(columns[:3], na_position="first").drop_duplicates("day", keep="last")
+        rows["price"] = rows["price"].astype(float)
+        state.update(tuple([None if pd.isna(v) else v for v in rows[c].tolist()] for c in columns))
+        before = rows.shift(1)
+        fell = rows["price"] <= (1 - drop) * before["price"]
+        now, before = rows[fell], before[fell]
+        yield pd.DataFrame({"asin": [key[0]], "day": [now["day"].astype(int).tolist()],
+                            "previous_day": [before["day"].astype(int).tolist()],
+                            "previous_price": [before["price"].tolist()], "current_price": [now["price"].tolist()]})
+    return update
 
 
 def market_price_alert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                              drop: float = 0.10, buckets: int = ALERT_BUCKETS,
-                              available_now: bool = True) -> DataFrame:
+                              drop: float = 0.10, available_now: bool = True) -> DataFrame:
     """Price-drop alerts maintained incrementally as snapshot deliveries arrive.
 
-    Deliveries are appended to a state log. Alerts are stored in hash buckets
-    of asin; each batch recomputes only the buckets of the listings it
-    touched, from the newest delivery per (asin, snapshot_date), and replaces
-    those bucket folders. A restated price therefore withdraws or replaces its
-    alert, and a replayed batch rewrites the same buckets with the same rows.
+    Spark keeps the newest price per day of every listing as keyed state, so a
+    batch costs by the listings in it and not by what was delivered before.
+    For each of them the batch writes the alerts that hold now: a restated
+    price withdraws or replaces its alert, and a replayed batch writes the
+    same rows again. Rows without a snapshot date are left out.
     """
     stream = _stream(spark, source, ["asin", "snapshot_date", "fetched_at", "fetch_id"])
-    state_dir, alerts_dir = f"{table_dir}/state", f"{table_dir}/alerts"
-    bucket = F.pmod(F.xxhash64("asin"), F.lit(buckets)).cast("int")
+    prices = stream.where("snapshot_date is not null").select(
+        "asin", F.unix_date("snapshot_date").alias("day"),
+        F.coalesce(F.unix_micros("fetched_at"), F.lit(NEVER)).alias("fetched_at"),
+        F.coalesce(F.col("fetch_id").cast("long"), F.lit(NEVER)).alias("fetch_id"),
+        F.col("current_price").cast("double").alias("price"))
+    alerts = prices.groupBy("asin").applyInPandasWithState(
+        _alerts_of_listing(drop), _ALERTS, _PRICE_STATE, "update", GroupStateTimeout.NoTimeout)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, state_dir, batch_id)
-        touched = batch.select(bucket.alias("bucket")).distinct()
-        log = (spark.read.parquet(f"{state_dir}/{sinks.LOG_DIR}").drop("created_at", "batch_id")
-               .withColumn("bucket", bucket).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket"))
-        alerts = market.price_alerts(market.collapse(log), drop).withColumn("bucket", bucket)
-        # Buckets that lost all their alerts still need an (empty) rewrite.
-        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(alerts_dir))
-        cleared = touched.join(alerts.select("bucket").distinct(), "bucket", "left_anti").collect()
-        for row in cleared:
-            path = f"{alerts_dir}/bucket={row['bucket']}"
-            spark.createDataFrame([], alerts.drop("bucket").schema).write.mode("overwrite").parquet(path)
-
-    _run(stream, refresh, checkpoint, "append", available_now, (table_dir,))
-    schema = ("asin string, snapshot_date date, previous_date date, previous_price double, "
-              "current_price double, drop_pct double, bucket int")
-    return spark.read.schema(schema).parquet(alerts_dir).drop("bucket")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch.withColumn("_batch", F.lit(batch_id)), table_dir, batch_id)
+
+    _run(alerts, write, checkpoint, "update", available_now, (table_dir,))
+    log = spark.read.schema(_ALERTS + ", _batch int").parquet(f"{table_dir}/{sinks.LOG_DIR}")
+    held = F.arrays_zip("day", "previous_day", "previous_price", "current_price")
+    return (log.groupBy("asin").agg(F.max_by(held, "_batch").alias("held")).select("asin", F.inline("held"))
+            .select("asin", F.date_from_unix_date("day").alias("snapshot_date"),
+                    F.date_from_unix_date("previous_day").alias("previous_date"), "previous_price", "current_price",
+                    (1 - F.col("current_price") / F.col("previous_price")).alias("drop_pct")))

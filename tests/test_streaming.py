@@ -1,5 +1,6 @@
 """Streaming jobs end equal to their batch counterparts, and a restart changes nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -33,7 +34,6 @@ def test_stream_equals_batch_and_restart_is_idempotent(spark, small_dir, stream_
 
 
 def test_price_alerts_follow_restated_prices_across_batches(spark):
-    import datetime as dt
     schema = ("snapshot_date date, asin string, brand string, product_name string, category string, "
               "current_price double, list_price double, current_rating double, review_count bigint, "
               "sales_rank bigint, source_note string, fetch_id bigint, fetched_at timestamp")
@@ -54,8 +54,30 @@ def test_price_alerts_follow_restated_prices_across_batches(spark):
     assert second.count() == 0
 
 
+def test_market_streams_equal_the_table_after_every_delivery(spark):
+    import random
+    from opinari.operators import market
+    rng = random.Random(3)
+    schema = ("snapshot_date date, asin string, brand string, product_name string, category string, "
+              "current_price double, list_price double, current_rating double, review_count bigint, "
+              "sales_rank bigint, source_note string, fetch_id bigint, fetched_at timestamp")
+    work = tempfile.mkdtemp(prefix="market-stream-test-")
+    src = os.path.join(work, "src")
+    for delivery in range(4):
+        made = [(dt.date(2025, 1, rng.randrange(1, 5 + delivery)), rng.choice("ABCDE"), "b", "p", "c",
+                 rng.choice([None, 50.0, 80.0, 89.0, 100.0]), 100.0, 4.0, rng.randrange(50), 5, None, 100 * delivery + i,
+                 dt.datetime(2025, 2, rng.randrange(1, 9))) for i in range(15)]
+        table = spark.createDataFrame(made, schema)
+        table.coalesce(1).write.mode("append").parquet(src)
+        raw = spark.read.parquet(src)
+        for stream, expected in ((stream_jobs.market_price_alert_stream, market.price_alerts(market.collapse(raw))),
+                                 (stream_jobs.market_stream_monitor, market.monitor(raw))):
+            name = stream.__name__
+            got = stream(spark, src, os.path.join(work, name), os.path.join(work, name + "-progress"))
+            assert rows(got, expected.columns) == rows(expected), (delivery, name)
+
+
 def test_stream_fails_on_file_missing_required_column(spark):
-    import datetime as dt
     from pyspark.errors import StreamingQueryException
     cols = ["review_id", "product_name", "brand", "category", "rating", "price", "review_title",
             "review_text", "review_date"]
