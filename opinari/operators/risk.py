@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tf
@@ -77,3 +77,38 @@ def monthly_product_risk(d: DataFrame) -> DataFrame:
     rows = (d.where(F.col("review_date").isNotNull())
             .withColumn("review_month", F.trunc("review_date", "month")))
     return product_risk(rows, "negative_or_mixed_share", ["review_month"])
+
+
+def quality_breaks(rows: DataFrame, min_side: int = 10) -> DataFrame:
+    """The date at which each product's share of complaints changed most, if it changed.
+
+    Every review date with at least ``min_side`` reviews before it and from it
+    on splits a product's reviews in two. ``gain`` is how much likelier the
+    complaints become with a share of their own on either side (log-likelihood
+    ratio). The greatest gain wins, and the earliest date among equal ones.
+    Reviews are counted per day first, so a product costs by its days.
+    """
+    days = (rows.where(F.col("product_name").isNotNull() & F.col("review_date").isNotNull())
+            .groupBy(*GROUP, "review_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(tf.is_negative_or_mixed("sentiment_label").cast("long")).alias("c")))
+    whole = Window.partitionBy(*GROUP)
+    earlier = whole.orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    sides = days.select(*GROUP, F.col("review_date").alias("break_date"),
+                        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("reviews_before"),
+                        F.coalesce(F.sum("c").over(earlier), F.lit(0)).alias("c_before"),
+                        F.sum("n").over(whole).alias("n_all"), F.sum("c").over(whole).alias("c_all"))
+    sides = (sides.withColumns({"reviews_after": F.col("n_all") - F.col("reviews_before"),
+                                "c_after": F.col("c_all") - F.col("c_before")})
+             .where((F.col("reviews_before") >= min_side) & (F.col("reviews_after") >= min_side)))
+
+    def likelihood(c: str, n: str) -> Column:
+        part = lambda x: F.when(x > 0, x * F.log(x / F.col(n))).otherwise(0.0)
+        return part(F.col(c)) + part(F.col(n) - F.col(c))
+
+    gains = sides.withColumn("gain", likelihood("c_before", "reviews_before") + likelihood("c_after", "reviews_after")
+                             - likelihood("c_all", "n_all"))
+    found = (gains.withColumn("_most", F.max("gain").over(whole))
+             .where((F.col("_most") > 1e-6) & (F.col("gain") >= F.col("_most") - 1e-9)))
+    values = ["break_date", "reviews_before", "reviews_after", (F.col("c_before") / F.col("reviews_before")).alias("share_before"),
+              (F.col("c_after") / F.col("reviews_after")).alias("share_after"), "gain"]
+    return found.groupBy(*GROUP).agg(F.min_by(F.struct(*values), "break_date").alias("_b")).select(*GROUP, "_b.*")

@@ -142,6 +142,11 @@ def product_risk_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.product_risk(d, "negative_or_mixed_share")
 
 
+def product_quality_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product's share of complaints changed most, to trace a bad batch or a fix."""
+    return risk.quality_breaks(filtered_reviews(spark, data_dir))
+
+
 def product_risk_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.product_risk_priority(filtered_reviews(spark, data_dir))
 

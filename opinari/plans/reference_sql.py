@@ -436,6 +436,29 @@ TAG_STRING_REREAD_SQL = f"""SELECT review_id,
 FROM tag_exports"""
 
 
+def _likelihood(c: str, n: str) -> str:
+    part = lambda x: f"(CASE WHEN {x} > 0 THEN {x} * ln({x} / {n}::DOUBLE) ELSE 0 END)"
+    return f"({part(c)} + {part(f'({n} - {c})')})"
+
+
+PRODUCT_QUALITY_BREAKS_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+r AS (SELECT brand, product_name, category, review_date,
+        CASE WHEN sentiment_label IN ('negative', 'mixed') THEN 1 ELSE 0 END AS bad
+      FROM d WHERE product_name IS NOT NULL AND review_date IS NOT NULL),
+dates AS (SELECT DISTINCT brand, product_name, category, review_date AS break_date FROM r),
+s AS (SELECT brand, product_name, category, break_date,
+        count(*) FILTER (review_date < break_date) AS n1, coalesce(sum(bad) FILTER (review_date < break_date), 0) AS c1,
+        count(*) FILTER (review_date >= break_date) AS n2, coalesce(sum(bad) FILTER (review_date >= break_date), 0) AS c2
+      FROM dates JOIN r USING (brand, product_name, category) GROUP BY ALL),
+g AS (SELECT *, {_likelihood("c1", "n1")} + {_likelihood("c2", "n2")} - {_likelihood("(c1 + c2)", "(n1 + n2)")} AS gain
+      FROM s WHERE n1 >= 10 AND n2 >= 10),
+m AS (SELECT *, max(gain) OVER (PARTITION BY brand, product_name, category) AS most FROM g)
+SELECT brand, product_name, category, break_date, n1 AS reviews_before, n2 AS reviews_after,
+  c1 / n1::DOUBLE AS share_before, c2 / n2::DOUBLE AS share_after, gain
+FROM m WHERE most > 1e-6 AND gain >= most - 1e-9
+QUALIFY row_number() OVER (PARTITION BY brand, product_name, category ORDER BY break_date) = 1"""
+
+
 def queries() -> dict[str, str]:
     return {
         "review_kpis": REVIEW_KPIS_SQL,
@@ -479,5 +502,6 @@ def queries() -> dict[str, str]:
         "review_ingest": REVIEW_INGEST_SQL,
         "market_takeaways": MARKET_TAKEAWAYS_SQL,
         "product_risk_vs_market": PRODUCT_RISK_VS_MARKET_SQL,
+        "product_quality_breaks": PRODUCT_QUALITY_BREAKS_SQL,
         "tag_string_reread": TAG_STRING_REREAD_SQL,
     }
