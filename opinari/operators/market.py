@@ -8,7 +8,7 @@ are bounded by the number of weeks a product is listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions import text as tf
@@ -92,12 +92,16 @@ def takeaways(mon: DataFrame) -> DataFrame:
             .where(F.col("r").isNotNull()).select("r.kind", "r.asin", "r.label", "r.value"))
 
 
+def days_earlier(days: int) -> WindowSpec:
+    """All snapshots of a listing that are at least ``days`` older than the row."""
+    return (Window.partitionBy("asin").orderBy(F.unix_date(F.col("snapshot_date")))
+            .rangeBetween(Window.unboundedPreceding, -days))
+
+
 def asof_changes(raw: DataFrame, days: int = 30) -> DataFrame:
     """Changes against the last snapshot at least ``days`` earlier (range-frame as-of lookup)."""
     m = collapse(raw)
-    frame = (Window.partitionBy("asin").orderBy(F.unix_date(F.col("snapshot_date")))
-             .rangeBetween(Window.unboundedPreceding, -days))
-    base = F.last(F.struct("snapshot_date", *VALUE_COLUMNS)).over(frame)
+    base = F.last(F.struct("snapshot_date", *VALUE_COLUMNS)).over(days_earlier(days))
     b = m.withColumn("_b", base)
     return b.select(
         "asin", "snapshot_date", F.col("_b.snapshot_date").alias("base_date"),

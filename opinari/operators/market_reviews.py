@@ -22,12 +22,16 @@ def brand_traction(raw: DataFrame) -> DataFrame:
 
     New reviews are counted against the last snapshot at least thirty days
     older; the period before ends at that snapshot. Shares are null where a
-    category gained no reviews.
+    category gained no reviews. Each listing's snapshots are sorted once, with
+    no other columns than these figures need.
     """
-    changes = stored(market.asof_changes(raw, 30).select("asin", "snapshot_date", "base_date", "review_count_change"), "changes")
-    before = changes.select("asin", F.col("snapshot_date").alias("base_date"), F.col("review_count_change").alias("previous"))
-    listings = (market.latest_date_rows(market.collapse(raw)).select("asin", "snapshot_date", "category", _plain("brand").alias("brand"))
-                .join(changes, ["asin", "snapshot_date"], "left").join(before, ["asin", "base_date"], "left"))
+    slim = raw.select(*market.KEY, "category", _plain("brand").alias("brand"), "review_count", "fetched_at", "fetch_id")
+    month_ago = market.days_earlier(30)
+    base = lambda name: F.when(F.col("asin").isNotNull(), F.last(name).over(month_ago))
+    changes = (market.collapse(slim).withColumn("review_count_change", F.col("review_count") - base("review_count"))
+               .withColumn("previous", base("review_count_change")))
+    latest = F.broadcast(raw.agg(F.max("snapshot_date").alias("snapshot_date")))
+    listings = changes.join(latest, "snapshot_date", "left_semi")
     total = lambda name: F.sum(F.coalesce(name, F.lit(0)))
     brands = listings.groupBy("category", "brand").agg(
         F.count(F.lit(1)).alias("listings"), total("review_count_change").alias("new_reviews"), total("previous").alias("previous_reviews"))

@@ -57,3 +57,9 @@ def test_constant_sides_have_no_correlation(spark):
     got = complaint_rank_lead(spark.createDataFrame(reviews, "brand string, product_name string, review_date date, sentiment_label string"),
                               spark.createDataFrame(market, MARKET)).collect()
     assert sorted(tuple(r) for r in got) == [("Kettle", 1, 4, None), ("Kettle", 2, 2, None)]
+
+
+def test_brand_traction_needs_no_prices_or_ranks(spark):
+    rows = spark.createDataFrame([snapshot(w, "A", "Vanta", 100 + w * w, 5) for w in range(12)], MARKET)
+    few = brand_traction(rows.select("snapshot_date", "asin", "brand", "category", "review_count", "fetch_id", "fetched_at"))
+    assert [tuple(r) for r in few.collect()] == [("Kettle", "vanta", 1, 85, 35, 1.0, 1.0, 0.0)]
