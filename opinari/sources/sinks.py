@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 MARKER = "_opinari_output"
+CSV_FILE_ROWS = 50_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,15 +44,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with one header line; fields with separators, quotes or breaks quoted."""
+def write_csv(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> None:
+    """CSV folder with one header line; fields with separators, quotes or breaks quoted.
+
+    A file with line breaks inside fields is read by a single task, so no file
+    gets more than ``file_rows`` rows.
+    """
     claim_output(df.sparkSession, path)
-    _write_csv(df, path)
+    _write_csv(df, path, file_rows)
     mark_output(df.sparkSession, path)
 
 
-def _write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("header", True).option("quote", '"')
+def _write_csv(df: DataFrame, path: str, file_rows: int) -> None:
+    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("maxRecordsPerFile", file_rows)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("quoteAll", False).option("emptyValue", "")
      .option("nullValue", "").option("lineSep", "\n")

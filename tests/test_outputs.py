@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinari.operators import mining, reviews, risk
 from opinari.operators.ranking import dense_position
 from opinari.plans import jobs
+from opinari.sources import sinks
 from opinari.sources.tables import read_dump
 
 
@@ -93,3 +94,11 @@ def test_theme_with_two_places_appears_once(spark):
     got = {r.review_id: r.feature_tags for r in mining.tag_with_table(clean, words).collect()}
     assert got == {"r1": ["battery", "power"], "r2": ["general"]}
     assert {tuple(r.feature_tags) for r in mining.tag_with_table(clean, words.limit(0)).collect()} == {("general",)}
+
+
+def test_csv_exports_are_cut_into_files_of_limited_size(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('two\\nlines ', id) as text")
+    sinks.write_csv(rows, f"{tmp_path}/export", file_rows=300)
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 4
+    back = sinks.read_csv_back(spark, f"{tmp_path}/export")
+    assert sorted((int(r.id), r.text) for r in back.collect()) == [(i, f"two\nlines {i}") for i in range(1000)]
