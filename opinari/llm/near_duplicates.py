@@ -42,6 +42,7 @@ SIMILARITY_PERCENT = 75
 BANDS = 12
 BAND_WIDTH = 3
 CHUNK = 32
+SENT_IDS = 2_000_000  # most ids that are sent to all tasks; 100 MB there
 PARITY = [f"bits{i}" for i in range(8)]
 
 _seeds = np.random.default_rng(7)
@@ -252,11 +253,20 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame | None:
     return None if found.isEmpty() else stored(connected_components(found), "merged").toDF("component", "joined")
 
 
+def _sendable(ids: DataFrame) -> DataFrame:
+    """``ids``, a written table, marked to be sent to all tasks if it is small enough.
+
+    The documents it is joined with then stay where they are: their texts would
+    make up most of what the whole search shuffles.
+    """
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def _components(representatives: DataFrame, docs: DataFrame) -> DataFrame | None:
     """doc_id, component for every representative with a confirmed link; None without links."""
     banded = stored(_banded(representatives), "banded")
     with temporary_tables(docs.sparkSession) as keep:
-        sets = stored(docs.join(stored(banded.select("doc_id"), "banded-ids"), "doc_id", "left_semi")
+        sets = stored(docs.join(_sendable(stored(banded.select("doc_id"), "banded-ids")), "doc_id", "left_semi")
                       .mapInArrow(_sets, "doc_id long, n_shingles long, shingles binary, " + ", ".join(f"{x} long" for x in PARITY)),
                       "sets")
         profiles = keep(_profiles(sets), "profiles")
@@ -329,7 +339,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without an id stay. Of rows that repeat an id, one stays.
     """
     groups = near_duplicate_groups(docs)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_other")).distinct()
+    dropped = _sendable(stored(groups.where("not kept").select(F.col("doc_id").alias("_other")).distinct(), "dropped-ids"))
     left = docs.join(dropped, docs["doc_id"] == dropped["_other"], "left_anti")
     repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1")
                       .select(F.col("doc_id").alias("_other")), "repeated-ids")

@@ -66,3 +66,16 @@ def test_filter_keeps_columns_and_odd_rows(spark, corpus, prose):
     assert out.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id) for r in out.collect()) == [(False, 3), (False, 8), (False, 9), (True, None)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, capsys):
+    docs = spark.createDataFrame([(i, f"the same seven words in text {i // 2}") for i in range(8)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = without_near_duplicates(docs)
+        left.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
