@@ -178,3 +178,23 @@ def test_keyed_store_replay_is_idempotent(spark):
     sinks.append_batch(v1, table, 1)   # replay of batch 1
     cur = {r.review_id: r.v for r in sinks.current_versions(spark, table, "review_id", ["received_at"]).collect()}
     assert cur == {"R1": "new", "R2": "x"}
+
+
+def test_term_index_does_not_write_the_terms_of_all_reviews(spark, monkeypatch):
+    # Made-up reviews: thirty times the same thirty words, in another order each time.
+    texts = [" ".join(f"word{(i * k) % 31}" for k in range(1, 31)) for i in range(1, 31)]
+    rows = [(f"T{i}", "Kettle 1", "Solo", "Kettle", "4", None, text, "2024-01-01") for i, text in enumerate(texts)]
+    raw = spark.createDataFrame(rows, "review_id string, product_name string, brand string, category string, rating string, "
+                                      "review_title string, review_text string, review_date string")
+    d = ingest.clean_reviews(raw.withColumns({"price": F.lit("10"), "received_at": F.lit(None).cast("timestamp")}))
+    written, store = [], mining.stored
+
+    def stored(df, name):
+        out = store(df, name)
+        written.extend([out.count()] if "review_id" in out.columns else [])
+        return out
+
+    monkeypatch.setattr(mining, "stored", stored)
+    index = mining.term_index(d, stop_words=[]).collect()
+    assert {(r.tf, r.df) for r in index if r.term == "word7"} == {(1, 30)}
+    assert len(index) > 30 * len(texts) and max(written) == len(texts)
