@@ -63,6 +63,11 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[begin]) * inverses[begin] + (end - begin).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes ``data[begin:end]`` for every span."""
+    return span_hashes(_BYTE_VALUES[data], begin, end)
+
+
 def parity_bits(hashes: np.ndarray, sizes: np.ndarray, n_longs: int) -> np.ndarray:
     """One row of 64-bit integers per set: whether an odd number of its hashes has each residue.
 

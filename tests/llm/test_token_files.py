@@ -32,6 +32,25 @@ def test_word_by_word_equals_whole_text(monkeypatch, prose):
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain(t) for t in part]
 
 
+def test_words_that_come_back_stay_known(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    enc, sent = tokens.WordEncoder(PATH), []
+    learn = enc._learn
+    monkeypatch.setattr(enc, "_learn", lambda words: (sent.extend(words), learn(words)))
+    for n in range(20):
+        text = " ".join(["common", "words", "return", *(f"rare{n}x{i}" for i in range(10))])
+        assert enc.encode(pa.array([text]))[0].tolist() == plain(text)
+    assert len(sent) == len(set(sent)) == 203
+
+
+def test_words_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(tokens.textarrays, "byte_hashes", lambda data, begin, end: (end - begin).astype(np.uint64))
+    monkeypatch.setattr(tokens, "MAX_WORDS", 12)
+    enc = tokens.WordEncoder(PATH)
+    for text in ("red cat sat", "cat red mat on", "on it sat red", "seven words of one column and more", "mat cat it"):
+        assert enc.encode(pa.array([text]))[0].tolist() == plain(text)
+
+
 @pytest.mark.parametrize("capital", ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "J\u0323\u030c"])
 def test_capitals_with_combining_marks(capital):
     texts = [f"In {capital}ena", "Plain TEXT"]
