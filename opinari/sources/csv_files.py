@@ -8,6 +8,9 @@ an empty field is null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +21,35 @@ _MARKET_TYPES = {"current_price": "double", "list_price": "double", "current_rat
                  "review_count": "long", "sales_rank": "long", "fetch_id": "long", "fetched_at": "timestamp"}
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file, null if it is empty; nothing after it is fetched."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        plain = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """file, names: the column names of every file, from its first line."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
-                                         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
-    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("line"))
-    return first.select("file", F.transform(F.split("line", ","), lambda x: F.regexp_replace(
+    """file, names: the column names of every file, from its first line.
+
+    Files are opened side by side and only for that line, so large files are not read twice.
+    """
+    files = [r.file_path for r in spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        lines = list(pool.map(lambda file: _first_line(spark, file), files))
+    first = spark.createDataFrame(pa.table({"file": pa.array(files, pa.string()), "line": pa.array(lines, pa.string())}))
+    return first.where(F.col("line").isNotNull()).select("file", F.transform(F.split("line", ","), lambda x: F.regexp_replace(
         x, r'^[﻿"\s]+|["\s]+$', "")).alias("names"))
 
 
 def _named_values(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
     """file, names, values of every data row under ``path``, in file order within a file."""
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    width = max((len(r.names) for r in headers.collect()), default=1)
     fields = [f"_c{i}" for i in range(width)]
     rows = (spark.read.schema(", ".join(f"{f} string" for f in fields))
             .options(header=True, multiLine=True, escape='"', enforceSchema=True).csv(path)
@@ -49,7 +69,7 @@ def read_csv_folder(spark: SparkSession, path: str, required: list[str], optiona
     Fails and names the columns if any file lacks a required one; an optional
     column is null where a file does not have it. Other columns are left out.
     """
-    headers = stored(_headers(spark, path), "csv-headers")
+    headers = _headers(spark, path)
     absent = F.array_except(F.array(*map(F.lit, required)), "names")
     bad = headers.select("file", absent.alias("absent")).where(F.size("absent") > 0).first()
     if bad:
@@ -65,7 +85,7 @@ def read_dump_csv(spark: SparkSession, path: str, candidates: dict[str, list[str
     ``_source`` is the file, ``_order`` the place of a row in it, and
     ``_number`` the same counted from 1, but only for files without an id column.
     """
-    headers = stored(_headers(spark, path), "csv-headers")
+    headers = _headers(spark, path)
     found = {f: F.get(F.array_intersect(F.array(*map(F.lit, names)), "names"), F.lit(0)) for f, names in candidates.items()}
     headers = headers.select("file", "names", *(c.alias(f) for f, c in found.items()))
     bad = headers.where(" or ".join(f"`{f}` is null" for f in required)).first()

@@ -1,6 +1,9 @@
 """CSV folders: columns by name, quoting, missing columns and strict dates (all rows made up for the test)."""
 
+import gzip
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from opinari.operators import ingest
 from opinari.plans import jobs
@@ -39,6 +42,17 @@ def test_any_file_without_a_required_column_fails(spark, tmp_path):
         read_review_csv(spark, str(tmp_path))
 
 
+def test_headers_come_from_first_lines_only(spark, tmp_path, monkeypatch):
+    write(tmp_path / "one.csv", REVIEW_REQUIRED_COLUMNS, [review("a", "good")] * 2)
+    write(tmp_path / "two.txt", REVIEW_REQUIRED_COLUMNS[::-1], [review("b", "two\nlines"), review("", "no id")])
+    (tmp_path / "50% [é] +.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbf" + (tmp_path / "two.txt").read_bytes()))
+    (tmp_path / "empty.csv").touch()
+    monkeypatch.setattr(DataFrameReader, "text", lambda *a, **k: pytest.fail("all lines were read to find the headers"))
+    rows = read_review_csv(spark, str(tmp_path)).collect()
+    assert sorted((str(r.review_id), r.review_text, r.price) for r in rows) == sorted(
+        [("a", "good", "9.5")] * 2 + [("b", "two\nlines", "9.5"), ("None", "no id", "9.5")] * 2)
+
+
 def test_snapshot_dates_are_strict(spark, tmp_path):
     row = dict(snapshot_date="2026-02-28", asin="0012", current_price="3.25", review_count="7")
     write(tmp_path / "one.csv", MARKET_COLUMNS, [row, row | {"snapshot_date": ""}])
